@@ -45,3 +45,28 @@ def greatest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) ->
         .agg(F.max(packed).alias("_best"))
         .select(*key, *[F.col(f"_best.{c}").alias(c) for c in df.columns if c not in key])
     )
+
+
+def dense_index(df: DataFrame, order: Sequence[Column], partitions: int | None = None) -> DataFrame:
+    """Number every row from 0 in ``order`` without gathering rows in one task.
+
+    Rows are range-partitioned and sorted, materialised once into the
+    checkpoint folder so the partitioning is fixed, counted per partition,
+    and given the running offset of the partitions before them. Only one
+    count per partition reaches a window, so the numbering scales with the
+    cluster rather than with one executor.
+    """
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    laid_out = laid_out.withColumn("_part", F.spark_partition_id())
+    laid_out = laid_out.checkpoint(eager=True)
+    local = Window.partitionBy("_part").orderBy(*order)
+    numbered = laid_out.withColumn("_local", F.row_number().over(local) - 1)
+    sizes = laid_out.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (
+        numbered.join(F.broadcast(offsets), "_part")
+        .withColumn("idx", (F.col("_offset") + F.col("_local")).cast("bigint"))
+        .drop("_part", "_local", "_offset")
+    )
