@@ -1,0 +1,25 @@
+"""Joins against lookup tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables up to this many rows are shipped to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, reading no more than that."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_join(fact: DataFrame, lookup: DataFrame, on, how: str = "left",
+                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``fact`` to ``lookup``; broadcast the lookup only when its row count is within bound.
+
+    Beyond the bound the join is left to the planner (sort-merge, with
+    adaptive skew splitting), so a lookup that grows never overloads tasks.
+    """
+    side = F.broadcast(lookup) if is_small(lookup, max_rows) else lookup
+    return fact.join(side, on, how)
