@@ -48,10 +48,19 @@ def distinct_posts(posts: DataFrame) -> DataFrame:
     return posts.dropDuplicates(["post_id"])
 
 
-def score_words(df: DataFrame, keys: Sequence[str], words: str, lexicon: DataFrame) -> DataFrame:
-    """``keys + score``: the summed lexicon scores of each row's ``words`` array (0 when none)."""
+def score_words(df: DataFrame, keys: Sequence[str], words: str, lexicon: DataFrame,
+                lexicon_is_small: bool | None = None) -> DataFrame:
+    """``keys + score``: the summed lexicon scores of each row's ``words`` array (0 when none).
+
+    ``lexicon_is_small`` skips the size check when the caller already made it
+    (a stream checks once, not per micro-batch).
+    """
     exploded = df.select(*keys, F.explode_outer(words).alias("word"))
-    scored = lookup_join(exploded, lexicon.select("word", "score"), "word", "left")
+    entries = lexicon.select("word", "score")
+    if lexicon_is_small is None:
+        scored = lookup_join(exploded, entries, "word", "left")
+    else:
+        scored = exploded.join(F.broadcast(entries) if lexicon_is_small else entries, "word", "left")
     return scored.groupBy(*keys).agg(F.coalesce(F.sum("score"), F.lit(0)).cast("bigint").alias("score"))
 
 
@@ -78,10 +87,10 @@ def longest_sentence(posts: DataFrame) -> DataFrame:
     )
 
 
-def label_longest(chosen: DataFrame, lexicon: DataFrame) -> DataFrame:
+def label_longest(chosen: DataFrame, lexicon: DataFrame, lexicon_is_small: bool | None = None) -> DataFrame:
     """Lexicon class and label of a ``post_id, sentence`` table; null without a sentence."""
     words = chosen.select("post_id", F.col("sentence").isNotNull().alias("has"), tokens(F.col("sentence")).alias("w"))
-    scored = score_words(words, ["post_id", "has"], "w", lexicon)
+    scored = score_words(words, ["post_id", "has"], "w", lexicon, lexicon_is_small)
     cls = F.when(F.col("has"), sentiment_class(F.col("score")))
     return scored.select("post_id", cls.alias("sentiment_class"), sentiment_label(cls).alias("sentiment"))
 
