@@ -52,3 +52,41 @@ def shared_member_lists(pairs: DataFrame, members: DataFrame) -> DataFrame:
         .groupBy("user_a", "user_b")
         .agg(F.array_sort(F.collect_list("member")).alias("shared"))
     )
+
+
+def tiled_pairs(left: DataFrame, right: DataFrame, group: str, tile_rows: int = 1000,
+                unordered_self: bool = False) -> DataFrame:
+    """All (left, right) row pairs within each ``group``, spread over bounded tiles.
+
+    Each side is hashed into ``ceil(size / tile_rows)`` tiles per group and
+    every tile pair becomes its own join key, so no task ever holds more than
+    two tiles however large a group is. Columns of ``left`` get the suffix
+    ``_l`` and of ``right`` ``_r`` (except ``group``); both need an ``id``
+    column. With ``unordered_self`` (``right`` is ``left``) each unordered
+    pair of distinct ids appears once.
+    """
+    def tile_counts(df: DataFrame, name: str) -> DataFrame:
+        sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+        return sizes.select(group, F.greatest(F.lit(1), F.ceil(F.col("_n") / tile_rows)).cast("int").alias(name))
+
+    counts = tile_counts(left, "_tiles_l").join(tile_counts(right, "_tiles_r"), group)
+    l_cols = [c for c in left.columns if c != group]
+    r_cols = [c for c in right.columns if c != group]
+    # Each row is copied once per tile of the other side, so tile pair (tl, tr)
+    # meets the left rows of tile tl and the right rows of tile tr.
+    lx = left.join(counts, group).select(
+        group,
+        F.pmod(F.xxhash64("id"), F.col("_tiles_l")).cast("int").alias("_tl"),
+        F.explode(F.sequence(F.lit(0), F.col("_tiles_r") - 1)).alias("_tr"),
+        *[F.col(c).alias(f"{c}_l") for c in l_cols],
+    )
+    rx = right.join(counts, group).select(
+        group,
+        F.explode(F.sequence(F.lit(0), F.col("_tiles_l") - 1)).alias("_tl"),
+        F.pmod(F.xxhash64("id"), F.col("_tiles_r")).cast("int").alias("_tr"),
+        *[F.col(c).alias(f"{c}_r") for c in r_cols],
+    )
+    pairs = lx.join(rx, [group, "_tl", "_tr"])
+    if unordered_self:
+        pairs = pairs.where(F.col("id_l") < F.col("id_r"))
+    return pairs.drop("_tl", "_tr")
