@@ -136,7 +136,7 @@ def lexicon_label_agreement(labels: DataFrame, lexicon: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
-def fit_sentence_model(labels: DataFrame, num_features: int = 1 << 18, max_iter: int = 100,
+def fit_sentence_model(labels: DataFrame, num_features: int = 1 << 16, max_iter: int = 40,
                        reg_param: float = 0.01) -> PipelineModel:
     """Tokens -> hashed term counts -> multinomial logistic regression on classes 0..4."""
     train = labelled_sentences(labels).select("text", F.col("sentiment_class").cast("double").alias("label"))
