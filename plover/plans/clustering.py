@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from plover.functions.vectors import nearest_of, squared_distance
 from plover.operators.quarantine import Checked, split_valid
 from plover.operators.ranking import first_n_per_group, top_k
+from plover.plans.output import RunOutputs
 from plover.sources.tables import read_table
 
 PANEL_WIDTH = 128
@@ -162,8 +163,13 @@ def item_nearest_neighbours(raw: DataFrame, n: int = 5, tile_rows: int = 2000, w
 # Jobs over a folder of raw tables.
 
 
-def parse_item_vectors_job(spark: SparkSession, folder: str, width: int = PANEL_WIDTH) -> DataFrame:
-    return parse_item_vectors(read_table(spark, folder, "item_vectors"), width).good
+def parse_item_vectors_job(spark: SparkSession, folder: str, width: int = PANEL_WIDTH,
+                           out: str | None = None) -> DataFrame:
+    """Valid vectors; rejected ones are stored with their length for inspection."""
+    outputs = RunOutputs(spark, "parse_item_vectors", out)
+    checked = parse_item_vectors(read_table(spark, folder, "item_vectors"), width)
+    checked.write_rejects(outputs.path("rejected_vectors"))
+    return checked.good
 
 
 def kmeans_centres_job(spark: SparkSession, folder: str) -> DataFrame:
