@@ -88,7 +88,7 @@ def store_blocks(docs: DataFrame, text: str, folder: str) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text, BLOCK_BYTES):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression=packer())) as out:
                 out.write_batch(part)
             size = text_bytes(part.column(part.schema.get_field_index(text)))[0].size
             yield pa.RecordBatch.from_pydict({"size": [size], "payload": [sink.getvalue().to_pybytes()]})
@@ -99,6 +99,11 @@ def store_blocks(docs: DataFrame, text: str, folder: str) -> DataFrame:
     return docs.sparkSession.read.schema("block long, size long, payload binary").parquet(folder)
 
 
+def packer() -> pa.Codec:
+    """Texts are packed once and moved often, so a slower, closer packing pays."""
+    return pa.Codec("zstd", compression_level=6)
+
+
 def unpack(payload) -> pa.RecordBatch:
     with pa.ipc.open_stream(pa.py_buffer(payload)) as stream:
         return stream.read_next_batch()
@@ -204,7 +209,7 @@ def send_runs(blocks: DataFrame, text: str, rule: WindowRule, hot, tasks: int) -
                 data, first, last = source
                 texts = b"".join([data[a:b] for a, b in zip(first[chosen].tolist(), last[chosen].tolist())])
                 row |= {"windows": windows[chosen].astype(np.int32).tobytes(), "sizes": sizes[chosen].astype(np.int32).tobytes()}
-                row["texts"] = pa.compress(texts, codec="zstd", asbytes=True)
+                row["texts"] = packer().compress(texts, asbytes=True)
             yield row
 
     schema = pa.schema(

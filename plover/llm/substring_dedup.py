@@ -17,7 +17,7 @@ from plover.llm.arrays import text_bytes, word_codes, words
 from plover.llm.repeats import Runs, Tokens, WindowRule, apply_to_repeats, window_prints
 
 WINDOW_WORDS = 35
-MINIMISER_WORDS = 5
+MINIMISER_WORDS = 3
 
 
 def word_tokens(data: np.ndarray, bounds: np.ndarray) -> Tokens:
