@@ -232,12 +232,13 @@ def joined(parts: list[bytes], kind) -> np.ndarray:
 def answer(rule: WindowRule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Decide all runs and windows of one task; answer with repeated window spans per block."""
 
-    def spans(owner: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def spans(owner: np.ndarray, starts: np.ndarray, lengths: np.ndarray, twice: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Rows of (first window, number of windows, whether the block holds more such strings)."""
         order = np.argsort(owner, kind="stable")
-        owner, pairs = owner[order], np.stack([starts[order], lengths[order]], 1).astype(np.int32)
+        owner, found = owner[order], np.stack([starts, lengths, twice], 1)[order].astype(np.int32)
         edges = np.flatnonzero(np.diff(owner, prepend=-1, append=-1)) if owner.size else np.zeros(1, int)
         for begin, end in zip(edges[:-1], edges[1:]):
-            yield pa.RecordBatch.from_pydict({"block": [int(owner[begin])], "spans": [pairs[begin:end].tobytes()]})
+            yield pa.RecordBatch.from_pydict({"block": [int(owner[begin])], "spans": [found[begin:end].tobytes()]})
 
     def single_windows(rows: list[dict]) -> Iterator[pa.RecordBatch]:
         keys, checks = joined([r["keys"] for r in rows], np.uint64), joined([r["checks"] for r in rows], np.uint64)
@@ -249,7 +250,7 @@ def answer(rule: WindowRule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
         found[1:] |= equal
         found[:-1] |= equal
         chosen = order[found]
-        yield from spans(owner[chosen], starts[chosen], np.ones(chosen.size, np.int32))
+        yield from spans(owner[chosen], starts[chosen], np.ones(chosen.size, np.int32), twice[chosen])
 
     def runs(rows: list[dict]) -> Iterator[pa.RecordBatch]:
         keys, checks = joined([r["keys"] for r in rows], np.uint64), joined([r["checks"] for r in rows], np.uint64)
@@ -301,7 +302,7 @@ def answer(rule: WindowRule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             copies = times[part[string]]
             member = members_of[ragged(member_edge[part[string]], copies)]
             offset, length = np.repeat(at - edges[string], copies), np.repeat(stop - at, copies)
-            yield from spans(owner[member], starts[member] + offset, length)
+            yield from spans(owner[member], starts[member] + offset, length, twice[member])
             begin = end
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -317,23 +318,22 @@ def answer(rule: WindowRule) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 
 
 def covered(tokens: Tokens, rule: WindowRule, spans: np.ndarray) -> np.ndarray:
-    """Per token: whether a repeated window covers it. Spans name one place of each repeated string."""
+    """Per token: whether a repeated window covers it, from the answers for this block."""
     size = tokens.codes.size
-    hit = np.zeros(size + 1, np.int32)
-    if spans.size:
-        np.add.at(hit, spans[:, 0], 1)
-        np.add.at(hit, spans[:, 0] + spans[:, 1], -1)
-        starts = np.flatnonzero(np.cumsum(hit[:-1]) > 0)
+    starts = [ragged(spans[:, 0].astype(np.int64), spans[:, 1])]
+    named = np.flatnonzero(spans[:, 2])
+    if named.size:
+        # Of strings that the block holds several times only one was asked about: find the others.
         prints = mixed(RollingHash(tokens.codes).windows(rule.length))
+        wanted = np.unique(prints[ragged(spans[named, 0].astype(np.int64), spans[named, 1])])
         low = np.uint64((1 << 22) - 1)
         marked = np.zeros(1 << 22, bool)
-        marked[prints[starts] & low] = True
+        marked[wanted & low] = True
         maybe = np.flatnonzero(marked[prints & low] & (tokens.room()[: prints.size] >= rule.length))
-        starts = maybe[among(prints[maybe], np.unique(prints[starts]))]
-        hit = np.zeros(size + 1, np.int32)
-        hit[starts] += 1
-        hit[starts + rule.length] -= 1
-    return np.cumsum(hit[:-1]) > 0
+        starts.append(maybe[among(prints[maybe], wanted)])
+    starts = np.concatenate(starts)
+    hit = np.bincount(starts, minlength=size + 1) - np.bincount(starts + rule.length, minlength=size + 1)
+    return np.cumsum(hit[:size]) > 0
 
 
 def apply_to_repeats(
@@ -363,8 +363,8 @@ def apply_to_repeats(
         payload = block.column("payload")[0].as_buffer()
         batch = unpack(payload)
         tokens = rule.tokens(*text_bytes(batch.column(batch.schema.get_field_index(text))))
-        pairs = joined(found.column("spans").to_pylist(), np.int32).reshape(-1, 2)
-        added = result(batch, tokens, covered(tokens, rule, pairs))
+        answers = joined(found.column("spans").to_pylist(), np.int32).reshape(-1, 3)
+        added = result(batch, tokens, covered(tokens, rule, answers))
         return pa.table(dict(zip(batch.schema.names, batch.columns)) | added)
 
     left, right = blocks.select("block", "payload").groupBy("block"), spans.groupBy("block")

@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from plover.llm.arrays import BYTE_CODES, RollingHash, text_bytes
+from plover.llm.arrays import BYTE_CODES, RollingHash, ragged, text_bytes
 from plover.llm.repeats import Runs, Tokens, WindowRule, apply_to_repeats
 
 PASSAGE_BYTES = 400
-MINIMISER_BYTES = 40
+MINIMISER_BYTES = 80
 # No UTF-8 text holds this byte, so it can end every string of a shard.
 END = 0xFF
 
@@ -125,7 +125,7 @@ def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
         chosen = np.zeros(text.size, bool)
         chosen[leftmost] = True
         sorted_once = sorted_once[chosen[sorted_once]]
-        index = np.searchsorted(leftmost, sorted_once)
+        index = np.cumsum(chosen, dtype=np.int32)[sorted_once] - 1
         ends = np.append(leftmost[1:] + 1, text.size)[index]
         hashes = RollingHash(BYTE_CODES[text]).runs(sorted_once, ends)
         # The last substring runs to the end of the text and is like no other.
@@ -188,19 +188,15 @@ def passages_in_suffix_array(length: int):
     """Find repeated passages of packed strings: a neighbour in the suffix array shares them."""
 
     def find(runs: Runs) -> np.ndarray:
-        # A string known to repeat enters twice, so that the array shows it like any other.
-        again = [t for t, twice in zip(runs.texts, runs.twice) if twice]
-        end = bytes([END])
-        text = np.frombuffer(end.join([*runs.texts, *again, b""]), np.uint8)
-        order = suffix_array(text, length + 1)
-        shared = permuted_common_prefixes(text, order)
-        most = shared[order]
-        most[:-1] = np.maximum(most[:-1], most[1:])
+        text = np.frombuffer(bytes([END]).join([*runs.texts, b""]), np.uint8)
+        order = suffix_array(text, length)
+        near = permuted_common_prefixes(text, order)[order] >= length
+        near[:-1] |= near[1:]
         found = np.empty(text.size, bool)
-        found[order] = most >= length
+        found[order] = near
         sizes = np.array([len(t) for t in runs.texts], np.int64) + 1
-        starts = np.cumsum(sizes) - sizes
-        return np.concatenate([found[a : a + n] for a, n in zip(starts.tolist(), runs.windows.tolist())])
+        # A string that stands for several equal ones repeats as a whole.
+        return found[ragged(np.cumsum(sizes) - sizes, runs.windows)] | np.repeat(runs.twice, runs.windows)
 
     return find
 
