@@ -21,7 +21,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -272,5 +272,5 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", decoded: b
     return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, *added]))
 
 
-def token_count(ids) -> F.col:
+def token_count(ids: Column) -> Column:
     return (F.octet_length(ids) / 4).cast("long")

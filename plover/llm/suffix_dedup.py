@@ -205,7 +205,7 @@ def byte_tokens(data: np.ndarray, bounds: np.ndarray) -> Tokens:
     return Tokens(BYTE_CODES[data], bounds[1:], data)
 
 
-def remove_repeated_passages(docs: DataFrame, text: str = "text", passage: int = PASSAGE_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, text: str = "text", passage: int = PASSAGE_BYTES, as_text: bool = False) -> DataFrame:
     """Drop each byte that a string of ``passage`` bytes covers which also starts anywhere else.
 
     Strings are UTF-8 bytes of one row's text, may overlap and are judged on the input; a
@@ -213,8 +213,10 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", passage: int =
     (maximal removed runs) and ``kept_bytes`` (binary, as a cut may fall inside a
     character); columns of the input with these names are replaced. A null text is empty,
     and shorter texts lose nothing. Repeated rows are separate texts, so both lose their
-    shared passages. An empty table gives an empty result.
+    shared passages. An empty table gives an empty result. With ``as_text``, ``kept_text``
+    takes the place of ``kept_bytes``; it leaves out characters that a cut went through.
     """
+    name, kind = ("kept_text", T.StringType()) if as_text else ("kept_bytes", T.BinaryType())
     rule = WindowRule(passage, min(MINIMISER_BYTES, passage), byte_tokens, passages_in_suffix_array(passage))
 
     def result(batch: pa.RecordBatch, tokens: Tokens, gone: np.ndarray) -> dict[str, pa.Array]:
@@ -226,12 +228,14 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", passage: int =
         removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[bounds])
         kept_bounds = np.concatenate([[0], np.cumsum(np.diff(bounds) - removed)])
         raw = data[~gone].tobytes()
+        kept = [raw[a:b] for a, b in zip(kept_bounds[:-1].tolist(), kept_bounds[1:].tolist())]
+        rest = pa.array([k.decode(errors="ignore") for k in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
         return {
             "n_bytes": pa.array(np.diff(bounds), pa.int64()),
             "n_removed": pa.array(removed, pa.int64()),
             "n_spans": pa.array(np.diff(np.concatenate([[0], np.cumsum(opens)])[bounds]), pa.int64()),
-            "kept_bytes": pa.array([raw[a:b] for a, b in zip(kept_bounds[:-1].tolist(), kept_bounds[1:].tolist())], pa.binary()),
+            name: rest,
         }
 
-    fields = [T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
-    return apply_to_repeats(docs, text, rule, result, [*fields, T.StructField("kept_bytes", T.BinaryType())])
+    fields = [T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans")]
+    return apply_to_repeats(docs, text, rule, result, [*fields, T.StructField(name, kind)])
