@@ -23,7 +23,7 @@ from plover.llm.warc import archive_records, page_number, read_archive, write_ar
 from plover.session import run_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-HELD_OUT = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -49,9 +49,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the predicted language; a fifth of the documents is held out from learning."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    model = fit_languages(documents.where(~HELD_OUT).select("text", "lang"))
+    model = fit_languages(documents.where(f"not ({HELD_OUT})").select("text", "lang"))
     found = identify_languages(documents.select("doc_id", "text"), model)
-    return found.select("doc_id", HELD_OUT.alias("held_out"), "lang_pred", "score", "lang_spans")
+    return found.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score", "lang_spans")
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

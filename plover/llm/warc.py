@@ -35,6 +35,7 @@ HEADERS = {
 PAYLOAD_BYTES = "WARC-Payload-Length"
 REPEATED = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+# Pages carry no time of their own.
 DATE = "1970-01-01T00:00:00Z"
 FILES = "_files.json"
 SPLIT_BYTES = 64 << 20
@@ -228,6 +229,7 @@ def write_archive(records: DataFrame, path: str) -> None:
 
 
 def read_archive(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
-    """Read an archive folder. With ``spark.sql.python.filterPushdown.enabled`` Spark hands header filters down."""
+    """Read an archive folder. Turns on the session's setting that hands header filters to Python sources."""
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
     return spark.read.format("warc").option("payload", str(payload).lower()).load(path)
