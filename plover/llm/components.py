@@ -31,12 +31,13 @@ def components(links: DataFrame, folder: str | None = None) -> DataFrame:
         points = stored(links.groupBy("high").agg(F.min("low").alias("low")), folder, f"points-{number}-0")
         doubled = 0
         while True:
+            doubled += 1
             onward = points.select(F.col("high").alias("low"), F.col("low").alias("end"))
-            followed = points.join(onward, "low", "left")
-            if followed.where("end is not null").isEmpty():
+            followed = points.join(onward, "low", "left").select("high", F.coalesce("end", "low").alias("low"), F.col("end").isNotNull().alias("moved"))
+            followed = stored(followed, folder, f"points-{number}-{doubled}")
+            points = followed.drop("moved")
+            if followed.where("moved").isEmpty():
                 break
-            doubled += 1
-            points = stored(followed.select("high", F.coalesce("end", "low").alias("low")), folder, f"points-{number}-{doubled}")
         steps.append(points)
         for side in ("high", "low"):
             ends = points.select(F.col("high").alias(side), F.col("low").alias("end"))

@@ -28,7 +28,7 @@ SLICE_BYTES = 2 << 20
 BINS = 128
 # Texts that are 80 % alike miss all bands of the first round with a chance of 5e-8.
 FIRST_BANDS = np.arange(BINS).reshape(-1, 4)
-CROWD_BANDS, CROWD_ROWS = 128, 10
+CROWD_BANDS, CROWD_ROWS = 64, 8
 # For each bin, the order in which it looks for a filled bin to copy.
 DONORS = np.random.Generator(np.random.PCG64(7)).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
 
@@ -160,23 +160,27 @@ def group_near_duplicates(
     rows = docs.select(F.col(id).cast("long").alias("id"), F.xxhash64(text).alias("print"), F.col(text).alias("text"))
     signed = stored(rows.mapInArrow(sign, "id long, print long, n_shingles long, content binary, signature binary"), folder, "signed")
     # Texts with equal sets are one node, named by their smallest id.
-    classes = signed.where("content is not null and id is not null").groupBy("content").agg(F.min(F.struct("id", "print")).alias("first"))
-    classes = stored(classes.select("content", "first.id", "first.print"), folder, "classes")
-    nodes = signed.join(classes, ["content", "id", "print"], "left_semi").dropDuplicates(["content", "id"]).select("id", "signature")
-    buckets = stored(band_buckets(nodes, FIRST_BANDS), folder, "buckets")
-    crowded = buckets.groupBy("bucket").count().where("count > 1")
-    members = buckets.join(crowded, "bucket", "left_semi").select("id").distinct().join(classes, "id")
-    texts = stored(rows.join(members.select("id", "print"), ["id", "print"], "left_semi").dropDuplicates(["id", "print"]), folder, "texts")
+    first = F.struct("id", "print")
+    classes = signed.where("content is not null and id is not null").groupBy("content").agg(
+        F.min(first).alias("first"), F.min_by("signature", first).alias("signature")
+    )
+    classes = stored(classes.select("content", "first.id", "first.print", "signature"), folder, "classes")
+    buckets = band_buckets(classes, FIRST_BANDS)
+    shared = buckets.groupBy("bucket").count().where("count > 1")
+    buckets = stored(buckets.join(shared, "bucket", "left_semi"), folder, "buckets")
+    members = classes.join(buckets.select("id").distinct(), "id", "left_semi").select("id", "print")
+    texts = stored(rows.join(members, ["id", "print"], "left_semi").dropDuplicates(["id", "print"]), folder, "texts")
 
     links = stored(alike(star_pairs(buckets, None, 0), texts, shingle, percent), folder, "found-0")
     labels = components(links)
+    known = buckets.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    open_buckets = known.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    crowd = known.join(open_buckets, "bucket", "left_semi").select("id").distinct()
+    crowd = stored(classes.join(crowd, "id", "left_semi").select("id", "signature"), folder, "crowd")
     number = 0
     while True:
         number += 1
-        known = buckets.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed_buckets = known.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-        crowd = known.join(mixed_buckets, "bucket", "left_semi").select("id").distinct()
-        longer = band_buckets(nodes.join(crowd, "id", "left_semi"), crowd_bands(number))
+        longer = band_buckets(crowd, crowd_bands(number))
         found = stored(alike(star_pairs(longer, labels, number), texts, shingle, percent), folder, f"found-{number}")
         if found.isEmpty():
             break
