@@ -8,6 +8,8 @@ inside texts are escaped reversibly, and the loss spans tell where the assistant
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,18 +48,24 @@ def chosen_paths(replies: DataFrame, branches: int, folder: str) -> DataFrame:
     jump = replies.select(*here, F.col("parent").alias("up"), score.alias("total"), F.lit(1).cast("long").alias("depth"))
     limit = replies.count()
     jumps: list[DataFrame] = []
+    finished: list[DataFrame] = []
     while True:
         jump = stored(jump, folder, f"jump-{len(jumps)}")
+        finished.append(jump.where("up is null"))
         # Turns that still have someone above them after so many steps are in a circle of replies.
-        if jump.where("up is not null").isEmpty() or 1 << len(jumps) > 2 * limit:
+        active = jump.where("up is not null")
+        if active.isEmpty() or 1 << len(jumps) > 2 * limit:
             break
-        jumps.append(jump.select("thread", "node", "up").where("up is not null"))
-        above = jump.select(F.col("thread").alias("t"), F.col("node").alias("n"), F.col("up").alias("further"), F.col("total").alias("more"), F.col("depth").alias("deeper"))
-        jump = jump.join(above, F.col("thread").eqNullSafe(F.col("t")) & (F.col("up") == F.col("n")), "left").select(
+        jumps.append(active.select("thread", "node", "up"))
+        # What a finished turn has above it was settled in an earlier round.
+        above = reduce(DataFrame.unionByName, [*finished, active])
+        above = above.select(F.col("thread").alias("t"), F.col("node").alias("n"), F.col("up").alias("further"), F.col("total").alias("more"), F.col("depth").alias("deeper"))
+        jump = active.join(above, F.col("thread").eqNullSafe(F.col("t")) & (F.col("up") == F.col("n")), "left").select(
             *here, F.col("further").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"), (F.col("depth") + F.coalesce("deeper", F.lit(0))).alias("depth")
         )
+    jump = reduce(DataFrame.unionByName, finished)
     parents = replies.select(F.col("thread").alias("t"), F.col("parent").alias("n")).where("n is not null").distinct()
-    leaves = jump.where("up is null").join(parents, F.col("thread").eqNullSafe(F.col("t")) & (F.col("node") == F.col("n")), "left_anti")
+    leaves = jump.join(parents, F.col("thread").eqNullSafe(F.col("t")) & (F.col("node") == F.col("n")), "left_anti")
     ranked = leaves.withColumn("rank", F.row_number().over(Window.partitionBy("thread").orderBy(F.desc(F.col("total") / F.col("depth")), "node")))
     paths = stored(ranked.where(F.col("rank") <= branches).select("thread", F.col("node").alias("leaf"), "node"), folder, "paths-0")
     for number, step in enumerate(jumps):

@@ -15,6 +15,10 @@ def stored(frame: DataFrame, folder: str, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+# A graph with no more links than this fits one task, which saves all shuffles.
+TASK_LINKS = 100_000
+
+
 def components(links: DataFrame, folder: str | None = None) -> DataFrame:
     """(id, component) of every id in ``links`` (left, right); a component is named by its smallest id.
 
@@ -25,16 +29,19 @@ def components(links: DataFrame, folder: str | None = None) -> DataFrame:
     folder = folder or run_folder(links.sparkSession, "components")
     high, low = F.greatest("left", "right").alias("high"), F.least("left", "right").alias("low")
     links = stored(links.select(high, low).where("high > low").distinct(), folder, "links-0")
+    small = links.count() <= TASK_LINKS
+    kept = lambda frame, name: stored(frame, folder, name).coalesce(1) if small else stored(frame, folder, name)
+    links = links.coalesce(1) if small else links
     steps: list[DataFrame] = []
     while not links.isEmpty():
         number = len(steps)
-        points = stored(links.groupBy("high").agg(F.min("low").alias("low")), folder, f"points-{number}-0")
+        points = kept(links.groupBy("high").agg(F.min("low").alias("low")), f"points-{number}-0")
         doubled = 0
         while True:
             doubled += 1
             onward = points.select(F.col("high").alias("low"), F.col("low").alias("end"))
             followed = points.join(onward, "low", "left").select("high", F.coalesce("end", "low").alias("low"), F.col("end").isNotNull().alias("moved"))
-            followed = stored(followed, folder, f"points-{number}-{doubled}")
+            followed = kept(followed, f"points-{number}-{doubled}")
             points = followed.drop("moved")
             if followed.where("moved").isEmpty():
                 break
@@ -43,7 +50,7 @@ def components(links: DataFrame, folder: str | None = None) -> DataFrame:
             ends = points.select(F.col("high").alias(side), F.col("low").alias("end"))
             links = links.join(ends, side, "left").withColumn(side, F.coalesce("end", side)).drop("end")
         links = links.select(F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low"))
-        links = stored(links.where("high > low").distinct(), folder, f"links-{number + 1}")
+        links = kept(links.where("high > low").distinct(), f"links-{number + 1}")
     if not steps:
         return links.select(F.col("high").alias("id"), F.col("low").alias("component"))
     # An id that a round pointed to its end moves on with that end in later rounds.

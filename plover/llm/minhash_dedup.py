@@ -28,7 +28,7 @@ SLICE_BYTES = 2 << 20
 BINS = 128
 # Texts that are 80 % alike miss all bands of the first round with a chance of 5e-8.
 FIRST_BANDS = np.arange(BINS).reshape(-1, 4)
-CROWD_BANDS, CROWD_ROWS = 64, 8
+CROWD_BANDS, CROWD_ROWS = 192, 9
 # For each bin, the order in which it looks for a filled bin to copy.
 DONORS = np.random.Generator(np.random.PCG64(7)).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
 
@@ -83,29 +83,28 @@ def crowd_bands(number: int) -> np.ndarray:
 
 
 def band_buckets(signed: DataFrame, bands: np.ndarray) -> DataFrame:
-    """(bucket, id) for every band of every signature."""
+    """(bucket, id, component) for every band of every signature."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
                 part = batch.slice(start, 2000)
-                signature = np.frombuffer(b"".join(part.column(1).to_pylist()), np.uint32).reshape(-1, BINS)
+                signature = np.frombuffer(b"".join(part.column(2).to_pylist()), np.uint32).reshape(-1, BINS)
                 code = np.tile(mixed(np.arange(1, len(bands) + 1, dtype=np.uint64)), (len(signature), 1))
                 for column in bands.T:
                     code = mixed(code ^ signature[:, column])
-                ids = np.repeat(part.column(0).to_numpy(), len(bands))
-                yield pa.RecordBatch.from_arrays([code.ravel().view(np.int64), ids], ["bucket", "id"])
+                ids, labels = (np.repeat(part.column(i).to_numpy(), len(bands)) for i in (0, 1))
+                yield pa.RecordBatch.from_arrays([code.ravel().view(np.int64), ids, labels], ["bucket", "id", "component"])
 
-    return signed.select("id", "signature").mapInArrow(cut, "bucket long, id long")
+    return signed.select("id", "component", "signature").mapInArrow(cut, "bucket long, id long, component long")
 
 
-def star_pairs(buckets: DataFrame, labels: DataFrame | None, seed: int) -> DataFrame:
-    """Pairs (left, right) of each bucket's centre with its members from other components."""
-    if labels is None:
-        buckets = buckets.withColumn("component", F.col("id"))
-    else:
-        buckets = buckets.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    order = F.xxhash64("id", F.lit(seed)) if seed else F.col("id")
+def star_pairs(buckets: DataFrame) -> DataFrame:
+    """Pairs (left, right) of each bucket's centre with its members from other components.
+
+    The centre is drawn by hash, so that a text meets different centres in its buckets.
+    """
+    order = F.xxhash64("id", "bucket")
     centres = buckets.groupBy("bucket").agg(
         F.min(F.struct(order.alias("rank"), "id", "component")).alias("centre"),
         F.min("component").alias("least"),
@@ -165,23 +164,26 @@ def group_near_duplicates(
         F.min(first).alias("first"), F.min_by("signature", first).alias("signature")
     )
     classes = stored(classes.select("content", "first.id", "first.print", "signature"), folder, "classes")
-    buckets = band_buckets(classes, FIRST_BANDS)
+    buckets = band_buckets(classes.withColumn("component", F.col("id")), FIRST_BANDS)
     shared = buckets.groupBy("bucket").count().where("count > 1")
     buckets = stored(buckets.join(shared, "bucket", "left_semi"), folder, "buckets")
     members = classes.join(buckets.select("id").distinct(), "id", "left_semi").select("id", "print")
     texts = stored(rows.join(members, ["id", "print"], "left_semi").dropDuplicates(["id", "print"]), folder, "texts")
 
-    links = stored(alike(star_pairs(buckets, None, 0), texts, shingle, percent), folder, "found-0")
+    def labelled(nodes: DataFrame) -> DataFrame:
+        return nodes.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+    links = stored(alike(star_pairs(buckets), texts, shingle, percent), folder, "found-0")
     labels = components(links)
-    known = buckets.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    known = labelled(buckets.drop("component"))
     open_buckets = known.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     crowd = known.join(open_buckets, "bucket", "left_semi").select("id").distinct()
     crowd = stored(classes.join(crowd, "id", "left_semi").select("id", "signature"), folder, "crowd")
     number = 0
     while True:
         number += 1
-        longer = band_buckets(crowd, crowd_bands(number))
-        found = stored(alike(star_pairs(longer, labels, number), texts, shingle, percent), folder, f"found-{number}")
+        longer = band_buckets(labelled(crowd), crowd_bands(number))
+        found = stored(alike(star_pairs(longer), texts, shingle, percent), folder, f"found-{number}")
         if found.isEmpty():
             break
         links = links.unionByName(found)

@@ -19,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from plover.llm.arrays import mixed
+from plover.llm.arrays import mixed, ragged
 from plover.llm.components import components, stored
 from plover.llm.vectors import by_length
 from plover.session import run_folder
@@ -32,6 +33,7 @@ ROTATIONS = 4
 CHANCE_ROWS = 8
 # Larger buckets are compared tile by tile.
 TILE_ROWS = 1024
+LARGE_LIMIT = 1 << 20
 # Standard errors allowed for in the estimate.
 ERRORS = 4.0
 
@@ -59,6 +61,12 @@ def table_keys(signs: np.ndarray, bits: int, tables: int) -> np.ndarray:
     return mixed(keys + (np.arange(tables, dtype=np.uint64) << np.uint64(48)) + np.uint64(signs.shape[1] << 40))
 
 
+def unit_vectors(column: pa.Array, precision: np.dtype) -> np.ndarray:
+    """Packed vectors as rows of length one, in double precision."""
+    matrix = np.frombuffer(b"".join(column.to_pylist()), precision).reshape(len(column), -1).astype(np.float64)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def linked(left: dict, right: dict, least: float, table: int) -> np.ndarray:
     """Which pairs reach the cosine, among those that no earlier table brings together."""
     width = left["unit"].shape[1]
@@ -113,43 +121,59 @@ def link_similar_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "
                 yield pa.RecordBatch.from_pydict({
                     "id": ids.take(pa.array(rows)),
                     "content": pa.array([hashlib.blake2b(r, digest_size=16).digest() for r in raw], pa.binary()),
-                    "unit": pa.array([r.tobytes() for r in matrix / size[:, None]], pa.binary()),
+                    "vector": pa.array([r.tobytes() for r in matrix.astype(precision)], pa.binary()),
                 })
 
+    # Vectors travel in their own precision.
+    precision = np.dtype(np.float32 if vectors.schema[vector].dataType == T.ArrayType(T.FloatType(), True) else np.float64)
     named = vectors.where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("id"), F.col(vector).alias("vector"))
-    usable = stored(named.mapInArrow(normalise, "id long, content binary, unit binary"), folder, "usable")
+    usable = stored(named.mapInArrow(normalise, "id long, content binary, vector binary"), folder, "usable")
     classes = usable.groupBy("content").agg(F.min("id").alias("id"), F.count("id").alias("copies"))
-    different = stored(usable.join(classes, ["content", "id"]).dropDuplicates(["content"]).select("id", "copies", "content", "unit"), folder, "different")
+    different = stored(usable.join(classes, ["content", "id"]).dropDuplicates(["content"]).select("id", "copies", "content", "vector"), folder, "different")
 
     # Keys grow with the table, so that buckets don't; tables follow from the recall.
     bits = max(8, math.ceil(math.log2(max(1, different.count()) / CHANCE_ROWS)))
     agree = (1 - math.acos(least) / math.pi) ** bits
     tables = math.ceil(math.log(1 - RECALL) / math.log(1 - agree))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
                 sizes = np.array([len(u) for u in batch.column(2).to_pylist()])
                 for size in np.unique(sizes).tolist():
                     part = batch.filter(pa.array(sizes == size))
-                    unit = np.frombuffer(b"".join(part.column(2).to_pylist()), np.float64).reshape(part.num_rows, -1)
-                    signs = unit @ rotations(unit.shape[1]) > 0
-                    keys = table_keys(signs, bits, tables)
-                    packed = pa.array([s.tobytes() for s in np.packbits(signs, axis=1)], pa.binary())
-                    for table in range(tables):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(keys[:, table].view(np.int64)), pa.array([table] * part.num_rows, pa.int32()), *part.columns, packed],
-                            ["bucket", "table", "id", "copies", "unit", "signs"],
-                        )
-
-    dealt = different.select("id", "copies", "unit").mapInArrow(deal, "bucket long, table int, id long, copies long, unit binary, signs binary")
-    dealt = stored(dealt, folder, "dealt")
-    sizes = dealt.groupBy("bucket").count().where("count > 1").select("bucket", F.ceil(F.col("count") / TILE_ROWS).alias("tiles"))
-    # A row of a large bucket goes to every pair of tiles that its own tile is part of.
-    tiled = dealt.join(sizes, "bucket").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
-    tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-    tiled = tiled.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+                    signs = unit_vectors(part.column(2), precision) @ rotations(size // precision.itemsize) > 0
+                    yield part, signs, table_keys(signs, bits, tables)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, keys in keyed(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64))], ["bucket"])
+
+    # Few buckets are large: at most one for every TILE_ROWS rows dealt, and never more than LARGE_LIMIT.
+    nodes = different.select("id", "copies", "vector")
+    least_rows = max(TILE_ROWS, different.count() * tables // LARGE_LIMIT)
+    large = nodes.mapInArrow(count, "bucket long").groupBy("bucket").count().where(F.col("count") > least_rows)
+    tiles = spark.sparkContext.broadcast({row[0]: math.ceil(row[1] / TILE_ROWS) for row in large.toLocalIterator()})
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, signs, keys in keyed(batches):
+            packed = pa.array([s.tobytes() for s in np.packbits(signs, axis=1)], pa.binary())
+            spread = mixed(part.column(0).to_numpy().view(np.uint64))
+            for table in range(tables):
+                bucket = keys[:, table].view(np.int64)
+                parts = np.array([tiles.value.get(k, 1) for k in bucket.tolist()])
+                tile = (spread % parts.astype(np.uint64)).astype(np.int64)
+                # A row of a large bucket goes to every pair of tiles that its own tile is part of.
+                row = np.repeat(np.arange(parts.size), parts)
+                other = ragged(np.zeros(parts.size, np.int64), parts)
+                low, high = np.minimum(tile[row], other), np.maximum(tile[row], other)
+                columns = [c.take(pa.array(row)) for c in (*part.columns, packed)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (bucket[row], low, high, tile[row])] + [pa.array([table] * row.size, pa.int32()), *columns], ["bucket", "low", "high", "tile", "table", "id", "copies", "vector", "signs"]
+                )
+
+    tiled = nodes.mapInArrow(deal, "bucket long, low long, high long, tile long, table int, id long, copies long, vector binary, signs binary")
     tiled = tiled.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +181,7 @@ def link_similar_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "
             part = pa.Table.from_batches(rows).combine_chunks().to_batches()[0]
             column = lambda name: part.column(part.schema.get_field_index(name))
             ids, copies, tile = (column(n).to_numpy() for n in ("id", "copies", "tile"))
-            unit = np.frombuffer(b"".join(column("unit").to_pylist()), np.float64).reshape(ids.size, -1)
+            unit = unit_vectors(column("vector"), precision)
             packed = np.frombuffer(b"".join(column("signs").to_pylist()), np.uint8).reshape(ids.size, -1)
             width, table = unit.shape[1], column("table")[0].as_py()
             signs = np.unpackbits(packed, axis=1)[:, : ROTATIONS * width].astype(bool)
@@ -187,7 +211,7 @@ def link_similar_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "
         if held:
             yield answer(held)
 
-    compared = tiled.select("bucket", "low", "high", "tile", "table", "id", "copies", "unit", "signs").mapInArrow(compare, "id long, links long, reached long")
+    compared = tiled.mapInArrow(compare, "id long, links long, reached long")
     compared = stored(compared.groupBy("id", "reached").agg(F.sum("links").alias("links")), folder, "compared")
     labels = components(compared.select(F.col("id").alias("left"), F.col("reached").alias("right")))
     links = compared.groupBy("id").agg(F.sum("links").alias("links"))
