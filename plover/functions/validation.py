@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Star text: digits, optionally a point and more digits, nothing else.
-STAR_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+STAR_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def star_value(stars: Column) -> Column:

@@ -23,10 +23,6 @@ class Checked:
         """Store the set-aside rows as a Parquet table for inspection."""
         self.bad.write.mode(mode).parquet(path)
 
-    def reject_counts(self) -> DataFrame:
-        """Number of set-aside rows per reason."""
-        return self.bad.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
-
 
 def split_valid(df: DataFrame, ok, good_cols: list, bad_cols: list, reason) -> Checked:
     """Split ``df`` on the boolean column ``ok``; a null ``ok`` counts as bad."""

@@ -114,7 +114,7 @@ def _tile_neighbours(n: int):
         queries = pdf[pdf["role"] == 0]
         cands = pdf[pdf["role"] == 1]
         if queries.empty or cands.empty:
-            return pd.DataFrame({"item_id": [], "neighbour_id": [], "distance": []})
+            return pd.DataFrame({"item_id": [], "neighbour_id": []}, dtype="int64")
         q = np.stack(queries["features"].to_numpy())
         c = np.stack(cands["features"].to_numpy())
         sq = (q * q).sum(1)[:, None] + (c * c).sum(1)[None, :] - 2.0 * q @ c.T

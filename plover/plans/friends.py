@@ -22,7 +22,7 @@ from plover.plans.output import RunOutputs, materialize
 from plover.sources.sinks import write_single_file, write_table, write_tsv
 from plover.sources.tables import read_table
 
-DIGITS = "^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 PROFILE_FIELDS = ["first_name", "last_name", "address"]
 PROFILE_TIEBREAK = ["city", "state", "zipcode", "country", "username", "birthday"]
 

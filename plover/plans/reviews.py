@@ -256,7 +256,8 @@ def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _set_aside(raw: DataFrame, outputs: RunOutputs) -> None:
-    validate_reviews(raw).write_rejects(outputs.path("rejected_reviews"))
+    """Store the rejects of a job whose next run replaces its output."""
+    validate_reviews(raw).write_rejects(outputs.path("rejected_reviews"), mode="overwrite")
 
 
 def validate_reviews_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

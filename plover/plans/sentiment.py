@@ -27,7 +27,6 @@ from plover.functions.text import (
     sentiment_label,
     tokens,
 )
-from plover.operators.joins import lookup_join
 from plover.sources.tables import read_table
 
 # Keyword phrases tracked on the post tables of this project.
@@ -48,19 +47,11 @@ def distinct_posts(posts: DataFrame) -> DataFrame:
     return posts.dropDuplicates(["post_id"])
 
 
-def score_words(df: DataFrame, keys: Sequence[str], words: str, lexicon: DataFrame,
-                lexicon_is_small: bool | None = None) -> DataFrame:
-    """``keys + score``: the summed lexicon scores of each row's ``words`` array (0 when none).
-
-    ``lexicon_is_small`` skips the size check when the caller already made it
-    (a stream checks once, not per micro-batch).
-    """
+def score_words(df: DataFrame, keys: Sequence[str], words: str, lexicon: DataFrame) -> DataFrame:
+    """``keys + score``: the summed lexicon scores of each row's ``words`` array (0 when none)."""
     exploded = df.select(*keys, F.explode_outer(words).alias("word"))
     entries = lexicon.select("word", "score")
-    if lexicon_is_small is None:
-        scored = lookup_join(exploded, entries, "word", "left")
-    else:
-        scored = exploded.join(F.broadcast(entries) if lexicon_is_small else entries, "word", "left")
+    scored = exploded.join(entries, "word", "left")
     return scored.groupBy(*keys).agg(F.coalesce(F.sum("score"), F.lit(0)).cast("bigint").alias("score"))
 
 
@@ -87,10 +78,10 @@ def longest_sentence(posts: DataFrame) -> DataFrame:
     )
 
 
-def label_longest(chosen: DataFrame, lexicon: DataFrame, lexicon_is_small: bool | None = None) -> DataFrame:
+def label_longest(chosen: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Lexicon class and label of a ``post_id, sentence`` table; null without a sentence."""
     words = chosen.select("post_id", F.col("sentence").isNotNull().alias("has"), tokens(F.col("sentence")).alias("w"))
-    scored = score_words(words, ["post_id", "has"], "w", lexicon, lexicon_is_small)
+    scored = score_words(words, ["post_id", "has"], "w", lexicon)
     cls = F.when(F.col("has"), sentiment_class(F.col("score")))
     return scored.select("post_id", cls.alias("sentiment_class"), sentiment_label(cls).alias("sentiment"))
 
@@ -136,7 +127,7 @@ def lexicon_label_agreement(labels: DataFrame, lexicon: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
-def fit_sentence_model(labels: DataFrame, num_features: int = 1 << 16, max_iter: int = 40,
+def fit_sentence_model(labels: DataFrame, num_features: int = 1 << 18, max_iter: int = 100,
                        reg_param: float = 0.01) -> PipelineModel:
     """Tokens -> hashed term counts -> multinomial logistic regression on classes 0..4."""
     train = labelled_sentences(labels).select("text", F.col("sentiment_class").cast("double").alias("label"))

@@ -2,8 +2,8 @@
 
 Jobs that persist intermediate tables, stream checkpoints or sink output
 place them under the folder the cluster names in ``spark.checkpoint.dir``.
-Only when that setting is absent (a laptop or a test run) is a fresh
-temporary folder taken and registered as the checkpoint folder.
+Only in a local session without that setting is a fresh temporary folder taken
+and registered as the checkpoint folder; a cluster must name one.
 """
 
 from __future__ import annotations
@@ -46,6 +46,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="plover-")
         spark.conf.set("spark.checkpoint.dir", configured)
         spark.sparkContext.setCheckpointDir(configured)
@@ -57,13 +59,4 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/plover-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local-only helpers can open the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
-__all__ = ["RECOMMENDED_CONF", "build_session", "shared_folder", "run_folder", "local_path"]
+__all__ = ["RECOMMENDED_CONF", "build_session", "shared_folder", "run_folder"]

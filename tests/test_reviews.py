@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from plover.functions.validation import star_value
 from plover.plans import reviews as rv
 from plover.sources.tables import read_table
 from tests.oracle import assert_matches, duck
@@ -103,3 +104,13 @@ def test_approx_distinct_within_bounds(spark, sf01):
             assert abs(est[key] - n) <= 1
         else:
             assert abs(est[key] - n) <= 0.05 * n
+
+
+def test_stars_with_a_line_end_are_rejected(spark):
+    rows = spark.createDataFrame([("4",), ("4\n",), ("4.0\n",)], "stars string")
+    assert [r[0] for r in rows.select(star_value(F.col("stars"))).collect()] == [4.0, None, None]
+
+
+def test_second_run_replaces_output(spark, sf01, tmp_path):
+    for _ in range(2):
+        assert rv.top_rated_businesses_job(spark, sf01, out=str(tmp_path)).count() == 10
