@@ -2,7 +2,8 @@
 
 One-permutation MinHash signatures are cut into bands; texts that agree in a band share a
 bucket. In each bucket only the pairs with its centre are candidates, so a bucket of n
-texts gives n - 1 pairs. Candidates are confirmed on the full shingle sets. Texts may be
+texts gives n - 1 pairs. Each text first meets one centre, and then only the centres of
+other components. Candidates are confirmed on the full shingle sets. Texts may be
 alike without being like the centre, so buckets that still hold several components are
 split by longer bands and given new centres, until a round finds no further link.
 """
@@ -99,6 +100,17 @@ def band_buckets(signed: DataFrame, bands: np.ndarray) -> DataFrame:
     return signed.select("id", "component", "signature").mapInArrow(cut, "bucket long, id long, component long")
 
 
+def first_pairs(buckets: DataFrame) -> DataFrame:
+    """At most one pair (left, right) for each text: with the first ranked centre of all its buckets.
+
+    The rank is the same in every bucket, so most of a large group meets one centre once.
+    """
+    rank = F.xxhash64("id").alias("rank")
+    centres = buckets.groupBy("bucket").agg(F.min(F.struct(rank, F.col("id").alias("right"))).alias("centre"))
+    pairs = buckets.join(centres, "bucket").groupBy("id").agg(F.min("centre").getField("right").alias("right"))
+    return pairs.where("id <> right").select(F.greatest("id", "right").alias("left"), F.least("id", "right").alias("right"))
+
+
 def star_pairs(buckets: DataFrame) -> DataFrame:
     """Pairs (left, right) of each bucket's centre with its members from other components.
 
@@ -173,9 +185,12 @@ def group_near_duplicates(
     def labelled(nodes: DataFrame) -> DataFrame:
         return nodes.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
-    links = stored(alike(star_pairs(buckets), texts, shingle, percent), folder, "found-0")
+    buckets = buckets.drop("component")
+    links = stored(alike(first_pairs(buckets), texts, shingle, percent), folder, "found-first")
+    labels = components(links)
+    links = links.unionByName(stored(alike(star_pairs(labelled(buckets)), texts, shingle, percent), folder, "found-0"))
     labels = components(links)
-    known = labelled(buckets.drop("component"))
+    known = labelled(buckets)
     open_buckets = known.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     crowd = known.join(open_buckets, "bucket", "left_semi").select("id").distinct()
     crowd = stored(classes.join(crowd, "id", "left_semi").select("id", "signature"), folder, "crowd")
