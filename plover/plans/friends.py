@@ -184,7 +184,8 @@ def top_mutual_profiles_join_first(raw: DataFrame, profiles: DataFrame, k: int =
 def friend_degrees(raw: DataFrame) -> DataFrame:
     """Listed set size and the number of kept users whose sets hold the user."""
     graph = FriendGraph.from_raw(raw)
-    named = graph.links().groupBy(F.col("member").alias("user_id")).agg(F.count(F.lit(1)).alias("n_named_by"))
+    # Counted before any join, so that a hub's listings are combined inside each task.
+    named = graph.memberships().groupBy(F.col("member").alias("user_id")).agg(F.count(F.lit(1)).alias("n_named_by"))
     return graph.lists.join(named, "user_id", "left").select(
         "user_id",
         F.col("n").alias("n_friends"),
