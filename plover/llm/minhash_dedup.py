@@ -3,9 +3,13 @@
 One-permutation MinHash signatures are cut into bands; texts that agree in a band share a
 bucket. In each bucket only the pairs with its centre are candidates, so a bucket of n
 texts gives n - 1 pairs. Each text first meets one centre, and then only the centres of
-other components. Candidates are confirmed on the full shingle sets. Texts may be
-alike without being like the centre, so buckets that still hold several components are
-split by longer bands and given new centres, until a round finds no further link.
+other components. Candidates are confirmed on the full shingle sets.
+
+Texts may be alike without being like a centre. Those in buckets that still hold several
+components are therefore joined on their shingles, so that every pair that can reach the
+similarity is compared. Sorted from rare to common, two such sets share a shingle among
+the first of both: if it is rare, it brings the pair together. If not, the two have only
+common shingles in common, and counting those decides.
 """
 
 from __future__ import annotations
@@ -29,7 +33,10 @@ SLICE_BYTES = 2 << 20
 BINS = 128
 # Texts that are 80 % alike miss all bands of the first round with a chance of 5e-8.
 FIRST_BANDS = np.arange(BINS).reshape(-1, 4)
-CROWD_BANDS, CROWD_ROWS = 192, 9
+# A shingle in more of the remaining texts than this is common.
+RARE_TEXTS = 32
+TILE_ROWS = 1024
+TILE_SHINGLES = 4096
 # For each bin, the order in which it looks for a filled bin to copy.
 DONORS = np.random.Generator(np.random.PCG64(7)).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
 
@@ -77,12 +84,6 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def crowd_bands(number: int) -> np.ndarray:
-    """Random sets of bins for a later round: longer, so that crowds fall apart, and more of them."""
-    random = np.random.Generator(np.random.PCG64(number))
-    return np.array([random.permutation(BINS)[:CROWD_ROWS] for _ in range(CROWD_BANDS)])
-
-
 def band_buckets(signed: DataFrame, bands: np.ndarray) -> DataFrame:
     """(bucket, id, component) for every band of every signature."""
 
@@ -143,6 +144,105 @@ def alike(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFr
     return pairs.select("left", "right", "left_text", "right_text").mapInArrow(confirm, "left long, right long")
 
 
+def leading_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(id, component, n, rare, common) of the texts that can be like one of another component.
+
+    Shingles are ordered by the number of texts that have them, after those that only one
+    component has. ``rare`` holds the rare ones among the first of a text, of which similar
+    texts share at least one unless they share common ones only; ``common`` holds all common
+    ones, or is null if such a text can't exist.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", SLICE_BYTES):
+            sets = shingle_sets(*text_bytes(part.column(2)), size)
+            counts = np.array([s.size for s in sets])
+            columns = [np.repeat(x, counts) for x in (part.column(0).to_numpy(), part.column(1).to_numpy(), counts)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(np.concatenate(sets).view(np.int64))], ["id", "component", "n", "shingle"])
+
+    rows = texts.select("id", "component", "text").mapInArrow(cut, "id long, component long, n long, shingle long")
+    shared = rows.groupBy("shingle").agg(F.count("id").alias("texts"), F.min("component").alias("least"), F.max("component").alias("most"))
+    shared = shared.where("least < most").select("shingle", "texts")
+    sets = rows.join(shared, "shingle").groupBy("id", "component", "n").agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("shared"))
+    # A similar text has at least ``percent`` of the shingles, so one of them is among the first.
+    first = F.expr(f"n * {100 - percent} div 100 + 1 - (n - size(shared))").cast("int")
+    sets = sets.withColumn("first", F.least(first, F.size("shared"))).where("first > 0")
+    leading = F.slice("shared", F.lit(1), F.col("first"))
+    is_rare = lambda s: s["texts"] <= RARE_TEXTS
+    common = F.filter("shared", lambda s: ~is_rare(s))
+    return sets.select(
+        "id", "component", "n",
+        F.filter(leading, is_rare)["shingle"].alias("rare"),
+        F.when(~is_rare(F.element_at(leading, -1)), common["shingle"]).alias("common"),
+    )
+
+
+def rare_pairs(leading: DataFrame, percent: int) -> DataFrame:
+    """Pairs (left, right) of different components that share a rare leading shingle."""
+    rows = leading.select("id", "component", "n", F.explode("rare").alias("shingle"))
+    left, right = (rows.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "component", "n")]) for side in ("left", "right"))
+    pairs = left.join(right, "shingle").where("left_id > right_id and left_component <> right_component")
+    pairs = pairs.where(f"100 * least(left_n, right_n) >= {percent} * greatest(left_n, right_n)")
+    return pairs.select(F.col("left_id").alias("left"), F.col("right_id").alias("right")).distinct()
+
+
+def common_links(leading: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Links (left, right) between texts that are alike by their common shingles alone.
+
+    At least one text of such a pair is ``light``: it has few other shingles. Light texts
+    with the same common shingles are all alike, so the smallest of them stands for the
+    rest, as does the smallest of each component among other texts.
+    """
+    texts = leading.where("common is not null").withColumn("content", F.sha2(F.array_join("common", ","), 256))
+    texts = stored(texts.select("id", "component", "n", "common", "content"), folder, "common")
+    smallest = F.min_by(F.struct("id", "n", "common"), F.struct("n", "id")).alias("text")
+    light = texts.where(f"{2 * percent} * n <= {100 + percent} * size(common)")
+    heads = stored(light.groupBy("content").agg(smallest).select("content", "text.*"), folder, "light")
+    same = light.join(heads.select("content", F.col("id").alias("right")), "content").where("id <> right").select(F.col("id").alias("left"), "right")
+    others = stored(texts.groupBy("component", "content").agg(smallest).select("text.*"), folder, "others")
+    high, wide = (max(1, -(-frame.count() // TILE_ROWS)) for frame in (heads, others))
+    tile = lambda count: F.pmod(F.xxhash64("id"), F.lit(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+    heads = heads.select("id", "n", "common", tile(high).alias("row"), every(wide).alias("column"))
+    others = others.select("id", "n", "common", every(high).alias("row"), tile(wide).alias("column"))
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        sides = [t.combine_chunks() for t in (left, right)]
+        ids, sizes = ([t[name].to_numpy() for t in sides] for name in ("id", "n"))
+        near = np.zeros((ids[0].size, ids[1].size), bool)
+        if near.size:
+            lists = [t["common"].combine_chunks() for t in sides]
+            owner = [np.repeat(np.arange(len(c)), c.value_lengths().to_numpy()) for c in lists]
+            codes, place = np.unique(np.concatenate([c.flatten().to_numpy() for c in lists]), return_inverse=True)
+            place = np.split(place, [owner[0].size])
+            common = np.zeros(near.shape, np.int64)
+            for start in range(0, codes.size, TILE_SHINGLES):
+                has = [np.zeros((i.size, TILE_SHINGLES), np.float32) for i in ids]
+                for matrix, row, column in zip(has, owner, place):
+                    inside = (column >= start) & (column < start + TILE_SHINGLES)
+                    matrix[row[inside], column[inside] - start] = 1
+                common += (has[0] @ has[1].T).astype(np.int64)
+            near = 100 * common >= percent * (sizes[0][:, None] + sizes[1][None, :] - common)
+        reached = smallest_across(near, *ids)
+        return pa.table({"left": np.concatenate(ids), "right": np.concatenate(reached)})
+
+    keys = ("row", "column")
+    across = heads.groupBy(*keys).cogroup(others.groupBy(*keys)).applyInArrow(compare, "left long, right long")
+    return same.unionByName(across.where("left <> right"))
+
+
+def smallest_across(near: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id that each row and column reaches over the links between them."""
+    none = np.iinfo(np.int64).max
+    while near.size:
+        best = np.minimum(rows, np.where(near, columns[None, :], none).min(1))
+        across = np.minimum(columns, np.where(near, best[:, None], none).min(0))
+        if (best == rows).all() and (across == columns).all():
+            break
+        rows, columns = best, across
+    return rows, columns
+
+
 def group_near_duplicates(
     docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS, percent: int = LEAST_SIMILARITY
 ) -> DataFrame:
@@ -192,17 +292,11 @@ def group_near_duplicates(
     labels = components(links)
     known = labelled(buckets)
     open_buckets = known.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    crowd = known.join(open_buckets, "bucket", "left_semi").select("id").distinct()
-    crowd = stored(classes.join(crowd, "id", "left_semi").select("id", "signature"), folder, "crowd")
-    number = 0
-    while True:
-        number += 1
-        longer = band_buckets(labelled(crowd), crowd_bands(number))
-        found = stored(alike(star_pairs(longer), texts, shingle, percent), folder, f"found-{number}")
-        if found.isEmpty():
-            break
-        links = links.unionByName(found)
-        labels = components(links)
+    crowd = known.join(open_buckets, "bucket", "left_semi").select("id", "component").distinct()
+    leading = stored(leading_shingles(texts.join(crowd, "id"), shingle, percent), folder, "leading")
+    links = links.unionByName(stored(alike(rare_pairs(leading, percent), texts, shingle, percent), folder, "found-rare"))
+    links = links.unionByName(stored(common_links(leading, percent, folder), folder, "found-common"))
+    labels = components(links)
 
     named = classes.join(labels, "id", "left").select("content", F.coalesce("component", "id").alias("component"))
     # Each row finds its class by content, which takes one more look at the text's hash only.

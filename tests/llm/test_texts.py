@@ -62,7 +62,9 @@ def test_repeated_passages(spark, monkeypatch, hot_runs):
         assert (out[i].n_bytes, out[i].n_removed, out[i].n_spans, bytes(out[i].kept_bytes)) == (len(text), sum(gone), runs, kept)
 
 
-def test_near_duplicates(spark):
+@pytest.mark.parametrize("rare_texts", [32, 1])
+def test_near_duplicates(spark, monkeypatch, rare_texts):
+    monkeypatch.setattr(minhash_dedup, "RARE_TEXTS", rare_texts)
     rows = made_up_rows()
     out = {r.doc_id: r for r in group_near_duplicates(spark.createDataFrame(rows, SCHEMA), shingle=4).collect()}
     sets = {}
@@ -91,6 +93,42 @@ def test_crowded_buckets_lose_no_group(spark):
     assert {r.doc_id: r.component_id for r in out} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_near_copies_on_one_template(spark):
+    """Texts that are just not alike by their template, with a few that also share a rare part."""
+    chance = random.Random(4)
+    words = lambda n: [f"w{chance.randrange(10**9)}" for _ in range(n)]
+    template, rows = words(239), []
+    for i in range(1500):
+        # All share 235 of 299 shingles (78.6 %), a pair three more (80.4 %).
+        own = words(32)
+        if i % 2 and i < 80:
+            own[:3] = rows[-1][1].split()[239:242]
+        rows.append((i, " ".join(template + own)))
+    out = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in out} == {i: i - i % 2 if i < 80 else i for i, _ in rows}
+
+
+@pytest.mark.parametrize("tile_rows", [1024, 7])
+def test_texts_alike_by_common_shingles_alone(spark, monkeypatch, tile_rows):
+    """Texts with different gaps in one template and own endings, against all pairs."""
+    monkeypatch.setattr(minhash_dedup, "RARE_TEXTS", 3)
+    monkeypatch.setattr(minhash_dedup, "TILE_ROWS", tile_rows)
+    chance = random.Random(8)
+    template, sets = [f"t{i}" for i in range(60)], {}
+    for i in range(90):
+        gaps = chance.sample(range(60), chance.randint(3, 9))
+        sets[i] = [t for j, t in enumerate(template) if j not in gaps] + [f"w{i}x{j}" for j in range(chance.randint(0, 7))]
+    near = {(i, j) for i, a in sets.items() for j, b in sets.items() if 100 * len({*a} & {*b}) >= 80 * len({*a} | {*b})}
+    group = {i: i for i in sets}
+    for _ in sets:
+        for i, j in near:
+            group[i] = min(group[i], group[j])
+    rows = [(i, " ".join(words)) for i, words in sets.items()]
+    out = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=1).collect()
+    assert len(set(group.values())) > 5
+    assert {r.doc_id: r.component_id for r in out} == group
+
+
 def test_languages(spark):
     """Held-out texts, a mixed text and texts without letters; the languages are made up."""
     chance = random.Random(3)
