@@ -16,6 +16,9 @@ from plover.llm.queries import tokenizer_path
 from plover.llm.suffix_dedup import remove_repeated_passages
 from plover.session import run_folder
 
+# 51 words take at least this many bytes in any language: one for each word and each gap.
+PASSAGE_BYTES = 101
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Label every text with its language; texts without any letter go.
@@ -35,8 +38,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take passages that other texts share out of every text."""
-    cut = remove_repeated_passages(docs, as_text=True)
+    """Take passages that other texts share out of every text, down to runs of 51 short words."""
+    cut = remove_repeated_passages(docs, passage=PASSAGE_BYTES, as_text=True)
     return cut.withColumns({"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}).select(docs.columns)
 
 

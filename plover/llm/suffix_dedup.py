@@ -18,6 +18,7 @@ from plover.llm.arrays import BYTE_CODES, RollingHash, ragged, text_bytes
 from plover.llm.repeats import Runs, Tokens, WindowRule, apply_to_repeats
 
 PASSAGE_BYTES = 400
+# Short passages take a quarter of their length, so that enough of them share a minimiser.
 MINIMISER_BYTES = 80
 # No UTF-8 text holds this byte, so it can end every string of a shard.
 END = 0xFF
@@ -217,7 +218,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", passage: int =
     takes the place of ``kept_bytes``; it leaves out characters that a cut went through.
     """
     name, kind = ("kept_text", T.StringType()) if as_text else ("kept_bytes", T.BinaryType())
-    rule = WindowRule(passage, min(MINIMISER_BYTES, passage), byte_tokens, passages_in_suffix_array(passage))
+    rule = WindowRule(passage, min(MINIMISER_BYTES, max(1, passage // 4)), byte_tokens, passages_in_suffix_array(passage))
 
     def result(batch: pa.RecordBatch, tokens: Tokens, gone: np.ndarray) -> dict[str, pa.Array]:
         data, bounds = text_bytes(batch.column(batch.schema.get_field_index(text)))

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from plover.llm import minhash_dedup, repeats
 from plover.llm.language import fit_languages, identify_languages
 from plover.llm.minhash_dedup import group_near_duplicates
@@ -62,6 +63,21 @@ def test_repeated_passages(spark, monkeypatch, hot_runs):
         assert (out[i].n_bytes, out[i].n_removed, out[i].n_spans, bytes(out[i].kept_bytes)) == (len(text), sum(gone), runs, kept)
 
 
+def test_training_texts_lose_repeated_runs_of_51_words(spark):
+    """The words are made up: of one letter, and of about five."""
+    chance = random.Random(6)
+    word = lambda n: "".join(chance.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    rows = []
+    for size in (1, 5):
+        run = " ".join(word(size) for _ in range(51))
+        rows += [(len(rows) + i, f"{i}{word(9)}|{run}|{word(9)}{i}", 0) for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    out = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    for i, text, _ in rows:
+        head, _, tail = text.split("|")
+        assert (out[i].text, out[i].n_chars) == (head + tail, 20)
+
+
 @pytest.mark.parametrize("rare_texts", [32, 1])
 def test_near_duplicates(spark, monkeypatch, rare_texts):
     monkeypatch.setattr(minhash_dedup, "RARE_TEXTS", rare_texts)
