@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.llm.bpe import encode_texts, token_count
+from plover.llm.decontamination import mark_benchmark_quotes
 from plover.llm.language import fit_languages, identify_languages
 from plover.llm.minhash_dedup import group_near_duplicates
 from plover.llm.packing import pack_documents
@@ -100,3 +101,11 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizer: str | None =
     return encoded.select(
         "doc_id", token_count(F.col("token_ids")).alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded_text", 256).alias("decoded_sha256")
     )
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: words that also stand in a benchmark item's window of ten words, and those items."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").select("item_id", "text")
+    marked = mark_benchmark_quotes(texts(spark, folder), items, window=10)
+    names = F.sha2(F.array_join("quoted_items", ",").cast("binary"), 256).alias("items_sha256")
+    return marked.select("doc_id", "n_words", "n_hit", F.size("quoted_items").cast("long").alias("n_items"), names, "contaminated")
