@@ -99,9 +99,9 @@ def slices(batches, column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
             start = end
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte, end byte and count per row of the white-space separated words."""
-    inside = ~WHITE_SPACE[data]
+def words(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, end byte and count per row of the words; ``breaks`` flags the bytes between words."""
+    inside = ~breaks[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     closes = inside.copy()

@@ -18,6 +18,7 @@ from plover.llm.minhash_dedup import group_near_duplicates
 from plover.llm.packing import pack_documents
 from plover.llm.substring_dedup import remove_repeated_windows
 from plover.llm.suffix_dedup import remove_repeated_passages
+from plover.llm.term_search import rank_texts
 from plover.llm.vector_dedup import link_similar_vectors
 from plover.llm.vector_search import highest_inner_products
 from plover.llm.warc import archive_records, page_number, read_archive, write_archive
@@ -109,3 +110,9 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     marked = mark_benchmark_quotes(texts(spark, folder), items, window=10)
     names = F.sha2(F.array_join("quoted_items", ",").cast("binary"), 256).alias("items_sha256")
     return marked.select("doc_id", "n_words", "n_hit", F.size("quoted_items").cast("long").alias("n_items"), names, "contaminated")
+
+
+def texts_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item: the ten documents that match its terms best."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").select("item_id", "text")
+    return rank_texts(texts(spark, folder), items, k=10)

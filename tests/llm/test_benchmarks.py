@@ -1,9 +1,12 @@
 """Operators that compare texts with benchmark items, against brute-force versions on made-up rows."""
 
-import re
+import math
 import random
+import re
 
+from plover.llm import term_search
 from plover.llm.decontamination import mark_benchmark_quotes
+from plover.llm.term_search import rank_texts
 
 WORD = rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -58,3 +61,41 @@ def test_quotes_of_empty_tables(spark):
     assert mark_benchmark_quotes(none, spark.createDataFrame([(1, "a")], items)).collect() == []
     found = mark_benchmark_quotes(one, spark.createDataFrame([], items)).first()
     assert (found.n_words, found.n_hit, found.quoted_items, found.kept_text) == (2, 0, [], "a b")
+
+
+def test_ranking_of_texts(spark, monkeypatch):
+    monkeypatch.setattr(term_search, "BLOCK_BYTES", 300)
+    monkeypatch.setattr(term_search, "BUNDLE_ITEMS", 3)
+    monkeypatch.setattr(term_search, "PASS_BYTES", 150)
+    chance, text = made_up_texts(4)
+    bodies = [text(chance.randint(0, 40)) for _ in range(60)] + [None, "", ", ", text(2000)]
+    bodies += bodies[:9]
+    ids = [i * 7 % 100 for i in range(len(bodies) - 1)] + [None]
+    items = [(i, text(chance.randint(1, 12))) for i in range(9)] + [(9, None), (10, "!"), (None, "a"), (3, text(3)), (11, "absent")]
+    docs = spark.createDataFrame(list(zip(ids, bodies)), "doc_id long, text string")
+    found = rank_texts(docs, spark.createDataFrame(items, "item_id long, text string"), k=5).collect()
+    terms = [normal(t) for t in bodies]
+    n, total = sum(bool(t) for t in terms), sum(map(len, terms))
+    asked = {}
+    for i, t in items:
+        if i is not None:
+            asked.setdefault(i, set()).update(normal(t))
+    want = []
+    for i, query in asked.items():
+        scored = []
+        for name, body in zip(ids, terms):
+            m, score = 10 + 90 * len(body) * n // total, 0
+            for term in query:
+                df, tf = sum(term in b for b in terms), body.count(term)
+                score += math.floor(1000 * math.log((2 * n + 2) / (2 * df + 1))) * (10**9 * tf // (1000 * tf + 8 * m))
+            if score > 0:
+                scored.append((-score, name is None, name or 0, name))
+        want += [(i, rank, best[3], -best[0]) for rank, best in enumerate(sorted(scored)[:5], 1)]
+    assert sorted(map(tuple, found)) == sorted(want)
+
+
+def test_ranking_of_empty_tables(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
+    assert rank_texts(none, items).collect() == []
+    assert rank_texts(none, items.where("item_id > 1")).collect() == []
