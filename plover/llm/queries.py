@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plover.llm.alignment import align_tokens
 from plover.llm.bpe import encode_texts, token_count
 from plover.llm.decontamination import mark_benchmark_quotes
 from plover.llm.language import fit_languages, identify_languages
@@ -25,6 +26,7 @@ from plover.llm.warc import archive_records, page_number, read_archive, write_ar
 from plover.session import run_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
 
 
@@ -116,3 +118,11 @@ def texts_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """For every benchmark item: the ten documents that match its terms best."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet").select("item_id", "text")
     return rank_texts(texts(spark, folder), items, k=10)
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document: how the tokens of a byte-level and a piece tokenizer align, and how common their links are."""
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(texts(spark, folder), os.path.join(files, BYTE_FILE), os.path.join(files, PIECE_FILE))
+    digest = F.when(F.col("n_a") == 0, F.lit("")).otherwise(F.sha2("token_groups", 256)).alias("groups_sha256")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
