@@ -30,6 +30,7 @@ from tokenizers import Tokenizer
 from plover.llm.arrays import ragged, slices
 from plover.llm.bpe import byte_characters
 from plover.llm.components import stored
+from plover.llm.repeats import packer
 from plover.session import run_folder
 
 BLOCK_BYTES = 4 << 20
@@ -70,6 +71,7 @@ class Alignment:
 
     def __init__(self, left: list[np.ndarray], right: list[np.ndarray], sizes: tuple[np.ndarray, np.ndarray]):
         none = np.zeros(0, np.uint16)
+        self.texts_left = left
         self.left, self.right = np.concatenate([none, *left]), np.concatenate([none, *right])
         self.n_left, self.n_right = (np.array([len(ids) for ids in side], np.int64) for side in (left, right))
         ends_left, ends_right = np.cumsum(sizes[0][self.left]), np.cumsum(sizes[1][self.right])
@@ -270,7 +272,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, text: str = "
     if max(map(len, pieces)) > 1 << 16:
         raise ValueError("a vocabulary has more than 65,536 ids")
     sizes = tuple(np.array([len(p) for p in side], np.int64) for side in pieces)
-    sources = spark.sparkContext.broadcast(sources)
+    sources, pieces = spark.sparkContext.broadcast(sources), spark.sparkContext.broadcast(pieces[0])
     folder = run_folder(spark, "alignment")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,10 +286,13 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, text: str = "
                 spelt = t and b"".join([left_bytes[i] for i in a]) == whole == b"".join([right_bytes[i] for i in b])
                 for side, ids in zip(kept, (a, b)):
                     side.append(np.array(ids if spelt else [], np.uint16).tobytes())
-            # The ids travel as two unnamed columns behind those of the table.
-            held = pa.RecordBatch.from_arrays([*part.columns, *(pa.array(side, pa.binary()) for side in kept)], [*part.schema.names, "", ""])
+            # The ids travel as two unnamed columns behind those of the table. They spell their texts, which stay behind.
+            place = part.schema.get_field_index(text)
+            columns = [*part.columns, *(pa.array(side, pa.binary()) for side in kept)]
+            columns[place] = pa.array([None if ids else t for t, ids in zip(columns[place].to_pylist(), kept[0])], columns[place].type)
+            held = pa.RecordBatch.from_arrays(columns, [*part.schema.names, "", ""])
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, held.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            with pa.ipc.new_stream(sink, held.schema, options=pa.ipc.IpcWriteOptions(compression=packer())) as out:
                 out.write_batch(held)
             yield pa.RecordBatch.from_pydict({"payload": [sink.getvalue().to_pybytes()]})
 
@@ -319,7 +324,11 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, text: str = "
         over_texts = lambda each: np.diff(np.concatenate([[0], np.cumsum(each)])[edges])
         groups = aligned.per_text(np.ones(aligned.text.size, np.int64))
         results = [aligned.n_left, aligned.n_right, groups, over_texts(times), over_texts(times * (values & 1)), over_texts(times * (values >> 1))]
+        place = batch.schema.get_field_index(text)
+        spelt = [b"".join([pieces.value[i] for i in ids.tolist()])[1:].decode() if len(ids) else None for ids in aligned.texts_left]
+        whole = [t if s is None else s for t, s in zip(batch.column(place).to_pylist(), spelt)]
         columns = [*batch.columns[:-2], *map(pa.array, results), pa.array(aligned.written(), pa.string())]
+        columns[place] = pa.array(whole, columns[place].type)
         return pa.Table.from_arrays(columns, [*batch.schema.names[:-2], *names, "token_groups"])
 
     blocks = docs.mapInArrow(encode, "payload binary").select(F.monotonically_increasing_id().alias("block"), "payload")

@@ -66,6 +66,7 @@ def test_alignment_and_corpus_counts(spark, monkeypatch, files):
         best[a] = max(best.get(a, 0), count)
     for i, (g, pairs) in enumerate(zip(groups, linked)):
         r = out[i]
+        assert r.text == texts[i]
         assert r.token_groups == ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in g)
         assert (r.n_a, r.n_b, r.n_groups) == (sum(len(x) for x, _ in g), sum(len(y) for _, y in g), len(g))
         assert (r.n_links, r.count_sum) == (sum(pairs.values()), sum(n * held[p] for p, n in pairs.items()))
