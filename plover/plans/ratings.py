@@ -28,11 +28,15 @@ def validate_ratings(raw: DataFrame) -> Checked:
                        reason=F.lit("rating missing or outside 1-5"))
 
 
-def split_side(seed: int = 11, train_pct: int = 60):
-    """``'train'`` when the first 8 hex digits of md5('seed:user:item') mod 100 are below ``train_pct``."""
+def split_bucket(seed: int = 11):
+    """The first 8 hex digits of md5('seed:user:item') mod 100."""
     key = F.concat_ws(":", F.lit(str(seed)), F.col("user_id").cast("string"), F.col("item_id").cast("string"))
-    bucket = F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("long") % 100
-    return F.when(bucket < train_pct, F.lit("train")).otherwise(F.lit("test"))
+    return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("long") % 100
+
+
+def split_side(seed: int = 11, train_pct: int = 60):
+    """``'train'`` for the buckets below ``train_pct``."""
+    return F.when(split_bucket(seed) < train_pct, F.lit("train")).otherwise(F.lit("test"))
 
 
 def ratings_split(raw: DataFrame, seed: int = 11) -> DataFrame:

@@ -1,8 +1,8 @@
-import random
-
+import numpy as np
 import pytest
 
 from plover.plans import network as nw
+from plover.plans.friends import friendship_edges, parse_friend_lists
 from plover.sources.tables import read_table
 from tests.oracle import assert_matches
 
@@ -27,3 +27,63 @@ def test_suggestions_through_a_hub(spark):
     assert found[1] == [(2, 2), (4, 1), (5, 1)]
     assert found[3] == [(4, 1), (5, 1), (6, 1)]
     assert found[50] == [(1, 1), (2, 1), (3, 1)]
+
+
+def modularity(edges, community):
+    """Share of edges inside communities, minus what chance would put there."""
+    degree = {}
+    for a, b in edges:
+        for c in (community[a], community[b]):
+            degree[c] = degree.get(c, 0) + 1
+    inside = sum(community[a] == community[b] for a, b in edges) / len(edges)
+    return inside - sum((d / (2 * len(edges))) ** 2 for d in degree.values())
+
+
+def test_communities_are_good(spark, sf01):
+    raw = read_table(spark, sf01, "friend_lists")
+    out = nw.friend_communities(raw).collect()
+    users = {r.user_id for r in parse_friend_lists(raw).good.collect()}
+    assert len(out) == len(users) and {r.user_id for r in out} == users
+    community = {r.user_id: r.community_id for r in out}
+    members = {}
+    for user, c in community.items():
+        members.setdefault(c, []).append(user)
+    assert all(min(members[r.community_id]) == r.community_id and len(members[r.community_id]) == r.n_members for r in out)
+    edges = [(r.user_a, r.user_b) for r in friendship_edges(raw).collect()]
+    assert modularity(edges, community) >= 0.45
+
+
+def test_communities_of_two_cliques_and_a_loner(spark):
+    clique = lambda ids: [(i, ",".join(str(j) for j in ids if j != i)) for i in ids]
+    lines = [*clique(range(5)), *clique(range(5, 10)), (10, None)]
+    lines[4] = (4, lines[4][1] + ",5")
+    out = nw.friend_communities(spark.createDataFrame(lines, "user_id bigint, friends string"))
+    assert {(r.user_id, r.community_id, r.n_members) for r in out.collect()} == {(i, i // 5 * 5, 5) for i in range(10)} | {(10, 10, 1)}
+    assert nw.friend_communities(spark.createDataFrame([], "user_id bigint, friends string")).count() == 0
+
+
+def exact_influence(lists):
+    """The scores by solving the equations directly; ``lists`` holds each user's friends with lists."""
+    users = sorted(lists)
+    place = {u: i for i, u in enumerate(users)}
+    flow = np.zeros((len(users), len(users)))
+    for u, friends in lists.items():
+        for f in friends or users:
+            flow[place[f], place[u]] += 1 / len(friends or users)
+    return dict(zip(users, np.linalg.solve(np.eye(len(users)) - 0.85 * flow, np.full(len(users), 0.15))))
+
+
+def test_influence_equals_a_direct_solution(spark, sf01, tmp_path):
+    raw = read_table(spark, sf01, "friend_lists")
+    good = {r.user_id: r.friends for r in parse_friend_lists(raw).good.collect()}
+    want = exact_influence({u: [f for f in friends if f in good] for u, friends in good.items()})
+    found = {r.user_id: r.score for r in nw.influential_users(raw).collect()}
+    assert found.keys() == want.keys()
+    assert all(abs(found[u] - want[u]) <= 1e-3 * want[u] for u in want)
+
+    lines = tmp_path / "lists.txt"
+    lines.write_text("1\t2,3\n2\t3\n3\t\nx\t1\n4\t1,y\n\n5\t3\n")
+    found = {r.user_id: r.score for r in nw.influential_users_of_file(spark, str(lines), str(tmp_path / "bad")).collect()}
+    want = exact_influence({1: [2, 3], 2: [3], 3: [], 5: [3]})
+    assert found == pytest.approx(want, rel=1e-3)
+    assert sorted(r.value for r in spark.read.parquet(str(tmp_path / "bad")).collect()) == ["4\t1,y", "x\t1"]
