@@ -9,10 +9,11 @@ and can decide alone; its answers go back to the blocks by position.
 What keeps tasks even:
 
 * a run that repeats inside a block travels once, marked as repeated;
-* minimisers with very many different runs (a line that a third of all texts quote in
-  different surroundings) are counted first; their windows travel one by one as
-  128-bit fingerprints and are dealt out by fingerprint. There are at most
-  ``HOT_LIMIT`` such minimisers, so their list can be broadcast.
+* blocks first list their minimisers and learn which occur again anywhere. A run that is
+  alone at its minimiser holds no repeated window and stays where it is;
+* the windows of minimisers with very many different runs (a line that a third of all texts
+  quote in different surroundings) travel one by one as 128-bit fingerprints and are dealt
+  out by fingerprint.
 """
 
 from __future__ import annotations
@@ -34,9 +35,9 @@ from plover.session import run_folder
 BLOCK_BYTES = 2 << 20
 # Texts whose runs one task should decide, in bytes before runs overlap.
 TASK_BYTES = 16 << 20
-# A minimiser with more different runs than this is split; the share bounds their number.
+# A minimiser with more different runs than this is split.
 HOT_RUNS = 1000
-HOT_LIMIT = 1 << 22
+ALONE, AGAIN, HOT = range(3)
 PLACE_BITS = 22
 
 
@@ -144,23 +145,57 @@ def window_prints(codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     return mixed(RollingHash(codes).windows(length)), mixed(RollingHash(mixed(codes)).windows(length))
 
 
-def hot_minimisers(blocks: DataFrame, text: str, rule: WindowRule) -> np.ndarray:
-    """Minimisers with too many different runs for one task, sorted; at most HOT_LIMIT of them."""
+def minimiser_lists(minimisers: np.ndarray, twice: np.ndarray, tasks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per run the place of its minimiser in the block's list; and of that list, tasks and run counts.
+
+    The list is in order of the task that judges a minimiser. A run that repeats in the block counts twice.
+    """
+    values, places = np.unique(minimisers, return_inverse=True)
+    runs = np.bincount(places, 1.0 + twice, values.size).astype(np.int64)
+    task = (values % np.uint64(tasks)).astype(np.int64)
+    order = np.argsort(task, kind="stable")
+    rank = np.empty(order.size, np.int64)
+    rank[order] = np.arange(order.size)
+    return rank[places], values[order], runs[order]
+
+
+def minimiser_kinds(blocks: DataFrame, text: str, rule: WindowRule, tasks: int) -> DataFrame:
+    """(block, task, kinds): whether each of a block's minimisers is ALONE in the corpus, comes AGAIN or is HOT.
+
+    Codes are cut to 32 bits beside the task's number. The few that meet by chance are only sent in vain.
+    """
+    most = HOT_RUNS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for payload in batch.column(0):
-                found = minimiser_runs(block_tokens(payload.as_buffer(), text, rule), rule)[2]
-                values, times = np.unique(found, return_counts=True)
-                yield pa.RecordBatch.from_arrays([values.view(np.int64), times], ["minimiser", "runs"])
-
-    counted = blocks.select("payload").mapInArrow(count, "minimiser long, runs long")
-    counted = counted.groupBy("minimiser").agg(F.sum("runs").alias("runs")).where(F.col("runs") > HOT_RUNS)
-    total = blocks.agg(F.sum("size")).first()[0] or 0
-    # A run starts at least one new token, so this many runs leave at most HOT_LIMIT minimisers.
-    least = max(HOT_RUNS, total // HOT_LIMIT)
-    found = [row[0] for row in counted.where(F.col("runs") > least).select("minimiser").toLocalIterator()]
-    return np.sort(np.array(found, np.int64).view(np.uint64))
+            for block, payload in zip(batch.column(0).to_pylist(), batch.column(1)):
+                _, _, found, _, twice = minimiser_runs(block_tokens(payload.as_buffer(), text, rule), rule)
+                _, values, runs = minimiser_lists(found, twice, tasks)
+                task = (values % np.uint64(tasks)).astype(np.int64)
+                codes = (values // np.uint64(tasks)).astype(np.uint32)
+                runs = np.minimum(runs, 65535).astype(np.uint16)
+                edges = np.flatnonzero(np.diff(task, prepend=-1, append=-1)) if task.size else np.zeros(1, int)
+                rows = [(int(task[a]), block, codes[a:b].tobytes(), runs[a:b].tobytes()) for a, b in zip(edges[:-1], edges[1:])]
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))]
+                if rows:
+                    yield pa.RecordBatch.from_arrays(columns, ["task", "block", "codes", "runs"])
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = pa.Table.from_batches(list(batches), pa.schema([("task", pa.int32()), ("block", pa.int64()), ("codes", pa.binary()), ("runs", pa.binary())]))
+        if not tables.num_rows:
+            return
+        codes, runs = joined(tables.column("codes").to_pylist(), np.uint32), joined(tables.column("runs").to_pylist(), np.uint16)
+        # One partition may hold several tasks.
+        sizes = np.array([len(r) // 2 for r in tables.column("runs").to_pylist()])
+        owner = np.repeat(np.asarray(tables.column("task")).astype(np.uint64), sizes)
+        _, group = np.unique(owner << np.uint64(32) | codes, return_inverse=True)
+        total = np.bincount(group, runs)[group]
+        kinds = np.where(total > most, HOT, np.where(total > 1, AGAIN, ALONE)).astype(np.uint8)
+        parts = [k.tobytes() for k in np.split(kinds, np.cumsum(sizes)[:-1])]
+        yield pa.RecordBatch.from_arrays([tables.column("block").combine_chunks(), tables.column("task").combine_chunks(), pa.array(parts, pa.binary())], ["block", "task", "kinds"])
+
+    listed = blocks.select("block", "payload").mapInArrow(count, "task int, block long, codes binary, runs binary")
+    return listed.repartitionById(tasks, F.col("task")).mapInArrow(judge, "block long, task int, kinds binary")
 
 
 def among(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -174,13 +209,14 @@ SENT = "task int, block long, keys binary, checks binary, starts binary, windows
 SPANS = "block long, spans binary"
 
 
-def send_runs(blocks: DataFrame, text: str, rule: WindowRule, hot, tasks: int) -> DataFrame:
-    """One row per block and task: packed runs, or fingerprints of the windows of hot minimisers."""
+def send_runs(blocks: DataFrame, text: str, rule: WindowRule, tasks: int) -> DataFrame:
+    """One row per block and task: packed runs that may repeat, or fingerprints of the windows of hot minimisers."""
 
-    def rows(block: int, payload) -> Iterator[dict]:
+    def rows(block: int, payload, kinds: np.ndarray) -> Iterator[dict]:
         tokens = block_tokens(payload, text, rule)
         starts, counts, minimisers, strings, twice = minimiser_runs(tokens, rule)
-        split = among(minimisers, hot.value)
+        kind = kinds[minimiser_lists(minimisers, twice, tasks)[0]]
+        split = kind == HOT
         if split.any():
             at = ragged(starts[split], counts[split])
             prints, checks = window_prints(tokens.codes, rule.length)
@@ -190,7 +226,7 @@ def send_runs(blocks: DataFrame, text: str, rule: WindowRule, hot, tasks: int) -
             more = (times > 1) | (np.bincount(group, known) > 0)
             at = at[first]
             yield from cut(block, prints[at], checks[at], at, None, None, more, None)
-        keep = np.flatnonzero(~split)
+        keep = np.flatnonzero(kind == AGAIN)
         first, last = tokens.byte_bounds(starts[keep], starts[keep] + counts[keep] + rule.length - 1)
         yield from cut(
             block, minimisers[keep], strings[keep], starts[keep], counts[keep], last - first, twice[keep],
@@ -217,12 +253,12 @@ def send_runs(blocks: DataFrame, text: str, rule: WindowRule, hot, tasks: int) -
         + [(name, pa.binary()) for name in ("keys", "checks", "starts", "windows", "sizes", "twice", "texts")]
     )
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, payload in zip(batch.column(0).to_pylist(), batch.column(1)):
-                yield pa.RecordBatch.from_pylist(list(rows(block, payload.as_buffer())), schema)
+    def send(block: pa.Table, judged: pa.Table) -> pa.Table:
+        kinds = joined(judged.sort_by("task").column("kinds").to_pylist(), np.uint8)
+        return pa.Table.from_pylist(list(rows(block.column("block")[0].as_py(), block.column("payload")[0].as_buffer(), kinds)), schema)
 
-    return blocks.select("block", "payload").mapInArrow(send, SENT)
+    kinds = minimiser_kinds(blocks, text, rule, tasks)
+    return blocks.select("block", "payload").groupBy("block").cogroup(kinds.groupBy("block")).applyInArrow(send, SENT)
 
 
 def joined(parts: list[bytes], kind) -> np.ndarray:
@@ -353,10 +389,9 @@ def apply_to_repeats(
     schema = T.StructType([*docs.schema.fields, *fields])
     folder = f"{run_folder(spark, 'repeats')}-{uuid.uuid4().hex[:6]}"
     blocks = store_blocks(docs, text, folder)
-    hot = spark.sparkContext.broadcast(hot_minimisers(blocks, text, rule))
     total = blocks.agg(F.sum("size")).first()[0] or 0
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / TASK_BYTES))
-    sent = send_runs(blocks, text, rule, hot, tasks).repartitionById(tasks, F.col("task"))
+    sent = send_runs(blocks, text, rule, tasks).repartitionById(tasks, F.col("task"))
     spans = sent.mapInArrow(answer(rule), SPANS)
 
     def finish(block: pa.Table, found: pa.Table) -> pa.Table:

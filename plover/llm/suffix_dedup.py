@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from plover.llm.arrays import BYTE_CODES, RollingHash, ragged, text_bytes
+from plover.llm.arrays import BYTE_CODES, RollingHash, ragged, text_bytes, words
 from plover.llm.repeats import Runs, Tokens, WindowRule, apply_to_repeats
 
 PASSAGE_BYTES = 400
@@ -206,7 +206,29 @@ def byte_tokens(data: np.ndarray, bounds: np.ndarray) -> Tokens:
     return Tokens(BYTE_CODES[data], bounds[1:], data)
 
 
-def remove_repeated_passages(docs: DataFrame, text: str = "text", passage: int = PASSAGE_BYTES, as_text: bool = False) -> DataFrame:
+def run_starts(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where a run of set flags starts; runs end with their text."""
+    opens = flags.copy()
+    opens[1:] &= ~flags[:-1]
+    heads = bounds[:-1][np.diff(bounds) > 0]
+    opens[heads] = flags[heads]
+    return opens
+
+
+def long_runs(flags: np.ndarray, opens: np.ndarray, found: tuple[np.ndarray, ...], least: tuple[int, int]) -> np.ndarray:
+    """Keep the runs of set flags that touch at least so many words or span so many bytes."""
+    starts, ends, _ = found
+    run = np.cumsum(opens) - 1
+    places = np.flatnonzero(flags)
+    size = np.bincount(run[places], minlength=np.count_nonzero(opens))
+    first = np.flatnonzero(opens)
+    held = np.searchsorted(starts, first + size) - np.searchsorted(ends, first, side="right")
+    kept = flags.copy()
+    kept[places] = ((held >= least[0]) | (size >= least[1]))[run[places]]
+    return kept
+
+
+def remove_repeated_passages(docs: DataFrame, text: str = "text", passage: int = PASSAGE_BYTES, as_text: bool = False, least: tuple[int, int] | None = None) -> DataFrame:
     """Drop each byte that a string of ``passage`` bytes covers which also starts anywhere else.
 
     Strings are UTF-8 bytes of one row's text, may overlap and are judged on the input; a
@@ -215,17 +237,18 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", passage: int =
     character); columns of the input with these names are replaced. A null text is empty,
     and shorter texts lose nothing. Repeated rows are separate texts, so both lose their
     shared passages. An empty table gives an empty result. With ``as_text``, ``kept_text``
-    takes the place of ``kept_bytes``; it leaves out characters that a cut went through.
+    takes the place of ``kept_bytes``; it leaves out characters that a cut went through. With
+    ``least`` (words, bytes), a covered stretch that has fewer of both stays.
     """
     name, kind = ("kept_text", T.StringType()) if as_text else ("kept_bytes", T.BinaryType())
     rule = WindowRule(passage, min(MINIMISER_BYTES, max(1, passage // 4)), byte_tokens, passages_in_suffix_array(passage))
 
     def result(batch: pa.RecordBatch, tokens: Tokens, gone: np.ndarray) -> dict[str, pa.Array]:
         data, bounds = text_bytes(batch.column(batch.schema.get_field_index(text)))
-        opens = gone.copy()
-        opens[1:] &= ~gone[:-1]
-        heads = bounds[:-1][np.diff(bounds) > 0]
-        opens[heads] = gone[heads]
+        opens = run_starts(gone, bounds)
+        if least:
+            gone = long_runs(gone, opens, words(data, bounds), least)
+            opens &= gone
         removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[bounds])
         kept_bounds = np.concatenate([[0], np.cumsum(np.diff(bounds) - removed)])
         raw = data[~gone].tobytes()

@@ -71,11 +71,15 @@ def test_training_texts_lose_repeated_runs_of_51_words(spark):
     for size in (1, 5):
         run = " ".join(word(size) for _ in range(51))
         rows += [(len(rows) + i, f"{i}{word(9)}|{run}|{word(9)}{i}", 0) for i in range(2)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    # A phrase of 20 words that two texts share is no passage.
+    phrase = " ".join(word(7) for _ in range(20))
+    shared = [(10 + i, f"{word(9)} {phrase} {word(9)}", 0) for i in range(2)]
+    docs = spark.createDataFrame(rows + shared, "doc_id long, text string, n_chars long")
     out = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
     for i, text, _ in rows:
         head, _, tail = text.split("|")
         assert (out[i].text, out[i].n_chars) == (head + tail, 20)
+    assert all(out[i].text == text for i, text, _ in shared)
 
 
 @pytest.mark.parametrize("rare_texts", [32, 1])
