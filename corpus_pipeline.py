@@ -18,6 +18,8 @@ from plover.session import run_folder
 
 # 51 words take at least this many bytes in any language: one for each word and each gap.
 PASSAGE_BYTES = 101
+# A stretch of repeated passages goes if it spans this many words or bytes.
+LEAST_STRETCH = 51, 400
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,8 +40,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take passages that other texts share out of every text, down to runs of 51 short words."""
-    cut = remove_repeated_passages(docs, passage=PASSAGE_BYTES, as_text=True)
+    """Take out of every text the passages of at least 51 words or 400 bytes that occur elsewhere too."""
+    cut = remove_repeated_passages(docs, passage=PASSAGE_BYTES, as_text=True, least=LEAST_STRETCH)
     return cut.withColumns({"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}).select(docs.columns)
 
 
