@@ -134,7 +134,9 @@ class WarcReader(DataSourceReader):
             files = json.loads(source.read())
         return [Part(file, a, b) for file, cuts in files.items() for a, b in zip(cuts, cuts[1:]) if b > a]
 
-    def read(self, part: Part) -> Iterator[pa.RecordBatch]:
+    def read(self, part: Part | None) -> Iterator[pa.RecordBatch]:
+        if part is None:  # An archive without records has no partitions.
+            return
         store, folder = filesystem(self.path)
         types = [pa.int64() if c == "payload_bytes" else pa.binary() if c == "payload" else pa.string() for c in COLUMNS]
         schema = pa.schema(list(zip(COLUMNS, types)))

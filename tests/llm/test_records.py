@@ -81,3 +81,9 @@ def test_archive_round_trip(spark, tmp_path):
         assert found[urn(i)] == ("revisit" if again else "response", urn(1) if again else None, None if again else (html or "").encode())
     assert records.where("record_type = 'revisit'").count() == 2
     assert read_archive(spark, str(tmp_path / "archive"), payload=False).where("payload is not null").count() == 0
+
+
+def test_archive_of_no_pages(spark, tmp_path):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    write_archive(archive_records(pages), str(tmp_path / "archive"))
+    assert read_archive(spark, str(tmp_path / "archive")).collect() == []
