@@ -1,4 +1,4 @@
-"""Iterative graph operators: link scores, communities and the roots of a forest.
+"""Iterative graph operators: link scores, communities, connected parts, distances and the roots of a forest.
 
 Each step is a join and an aggregation, so that hubs are combined inside every task, and
 its result is stored in the shared folder. No step holds a whole neighbourhood in a row.
@@ -6,7 +6,7 @@ its result is stored in the shared folder. No step holds a whole neighbourhood i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plover.operators.ranking import greatest_per_key
@@ -14,6 +14,8 @@ from plover.operators.stored import stored
 
 # Link scores take so many steps between two stored tables.
 STEPS = 5
+# Distances are measured to up to 64 nodes for each of these columns of bits.
+WORDS = 64
 # Turns to move on each level of a community search, half of the nodes at a time.
 TURNS = 4
 
@@ -98,6 +100,81 @@ def move_nodes(links: DataFrame, state: DataFrame, total: float, seed: int) -> D
     return state.join(best, "node", "left").select("node", "degree", new.alias("community"), (new != F.col("community")).alias("moved"))
 
 
+def both_directions(edges: DataFrame) -> DataFrame:
+    """(a, b) for each edge (user_a, user_b) and for its reverse."""
+    return edges.select(F.col("user_a").alias("a"), F.col("user_b").alias("b")).unionByName(
+        edges.select(F.col("user_b").alias("a"), F.col("user_a").alias("b")))
+
+
+def connected_parts(edges: DataFrame) -> DataFrame:
+    """(node, part) for the nodes of an undirected graph; nodes share a part if a path joins them.
+
+    ``edges`` holds each edge once (user_a, user_b). Each round numbers the nodes at random
+    and merges every node into the lowest one among itself and its neighbours. At most about half of
+    them remain, also on long chains, until no edge is left.
+    """
+    links = stored(both_directions(edges))
+    found = stored(links.select(F.col("a").alias("node")).distinct().withColumn("part", F.col("node")))
+    turn = 0
+    while not links.isEmpty():
+        drawn = lambda node: F.struct(F.xxhash64(node, F.lit(turn)).alias("number"), F.col(node).alias("node"))
+        lowest = links.groupBy("a").agg(F.min(drawn("b")).alias("lowest"))
+        step = stored(lowest.select("a", F.least(F.col("lowest"), drawn("a")).getField("node").alias("into")))
+        found = found.join(step.toDF("part", "into"), "part", "left").select("node", F.coalesce("into", "part").alias("part"))
+        found = stored(found)
+        merged = links.join(step.toDF("a", "into_a"), "a").join(step.toDF("b", "into_b"), "b").where("into_a <> into_b")
+        links = stored(merged.select(F.col("into_a").alias("a"), F.col("into_b").alias("b")).distinct())
+        turn += 1
+    return found
+
+
+def mean_distances(edges: DataFrame, words: int = WORDS) -> DataFrame:
+    """(node, n_reachable, mean_steps) for the nodes of an undirected graph.
+
+    ``n_reachable`` counts the other nodes of the node's part, ``mean_steps`` is the mean
+    number of edges on the shortest paths to them. In parts of up to 64 * ``words`` nodes
+    all of them are targets, and the mean is exact. In a larger part the targets are drawn at
+    random: one of the nodes in each of 64 * ``words`` slots. The mean then has a relative standard
+    error of about 1 / sqrt(64 * words) of the distances' spread, under 1 % also on a chain.
+
+    Each node keeps one bit per target that it has reached. In each step the nodes with
+    new bits send theirs to their neighbours, where they are combined inside every task.
+    """
+    slots = 64 * words
+    parts = connected_parts(edges)
+    parts = stored(parts.join(parts.groupBy("part").agg(F.count(F.lit(1)).alias("size")), "part"))
+    links = stored(both_directions(edges))
+
+    small = parts.where(F.col("size") <= slots)
+    small = small.select("part", "node", (F.row_number().over(Window.partitionBy("part").orderBy("node")) - 1).alias("slot"))
+    large = parts.where(F.col("size") > slots).select(
+        "part", F.pmod(F.xxhash64("node"), F.lit(slots)).cast("int").alias("slot"), F.xxhash64("node", F.lit(1)).alias("number"), "node")
+    large = large.groupBy("part", "slot").agg(F.min(F.struct("number", "node")).getField("node").alias("node"))
+    targets = stored(small.unionByName(large))
+
+    bits = [f"w{i}" for i in range(words)]
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("slot") % 64)
+    own = {w: F.when(F.floor(F.col("slot") / 64) == i, bit).otherwise(F.lit(0).cast("bigint")) for i, w in enumerate(bits)}
+    state = parts.select("node").join(targets.select("node", "slot"), "node", "left").withColumns(own)
+    state = stored(state.select("node", *bits, F.col("slot").isNotNull().alias("new"), F.lit(0).cast("bigint").alias("total")))
+    reached = lambda: sum((F.bit_count(w) for w in bits), F.lit(0))
+    steps = 0
+    while not state.where("new").isEmpty():
+        steps += 1
+        sent = links.join(state.where("new").select(F.col("node").alias("a"), *bits), "a")
+        sent = sent.groupBy(F.col("b").alias("node")).agg(*[F.bit_or(w).alias(f"got_{w}") for w in bits])
+        state = state.withColumn("before", reached()).join(sent, "node", "left")
+        state = state.withColumns({w: F.col(w).bitwiseOR(F.coalesce(f"got_{w}", F.lit(0))) for w in bits})
+        gained = reached() - F.col("before")
+        state = stored(state.select("node", *bits, (gained > 0).alias("new"), (F.col("total") + steps * gained).alias("total")))
+
+    counted = targets.groupBy("part").agg(F.count(F.lit(1)).alias("n_targets"))
+    sums = state.select("node", "total").join(parts, "node").join(counted, "part").join(
+        targets.select("node", F.lit(1).alias("itself")), "node", "left")
+    others = F.col("n_targets") - F.coalesce("itself", F.lit(0))
+    return sums.select("node", (F.col("size") - 1).alias("n_reachable"), (F.col("total") / others).alias("mean_steps"))
+
+
 def forest_roots(parents: DataFrame) -> DataFrame:
     """(id, root, steps) of every node below a root; nodes whose way up runs into a loop are left out.
 

@@ -35,15 +35,20 @@ def phrase_counts(posts: DataFrame, lexicon: DataFrame, keywords: Sequence[str])
     return phrases.join(counts, "keyword", "left").fillna(0, list(COUNTS))
 
 
-def stored_boards(spark: SparkSession, path: str) -> DataFrame | None:
+def stored_table(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The table at ``path``, or None before anything was written there."""
     try:
-        return spark.read.schema(f"{BOARD_SCHEMA}, batch bigint").parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 
 
+def stored_boards(spark: SparkSession, path: str) -> DataFrame | None:
+    return stored_table(spark, path, f"{BOARD_SCHEMA}, batch bigint")
+
+
 def start_keyword_board(
     spark: SparkSession,
     source: str,

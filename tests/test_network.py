@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from plover.operators.network import connected_parts, mean_distances
 from plover.plans import network as nw
 from plover.plans.friends import friendship_edges, parse_friend_lists
 from plover.sources.tables import read_table
@@ -87,3 +88,48 @@ def test_influence_equals_a_direct_solution(spark, sf01, tmp_path):
     want = exact_influence({1: [2, 3], 2: [3], 3: [], 5: [3]})
     assert found == pytest.approx(want, rel=1e-3)
     assert sorted(r.value for r in spark.read.parquet(str(tmp_path / "bad")).collect()) == ["4\t1,y", "x\t1"]
+
+
+def distances_by_search(edges):
+    """(others reached, mean steps) of every node, by one search per node."""
+    near = {}
+    for a, b in edges:
+        near.setdefault(a, []).append(b)
+        near.setdefault(b, []).append(a)
+    found = {}
+    for start in near:
+        steps, edge = {start: 0}, [start]
+        while edge:
+            fresh = []
+            for node in edge:
+                for other in near[node]:
+                    if other not in steps:
+                        steps[other] = steps[node] + 1
+                        fresh.append(other)
+            edge = fresh
+        found[start] = len(steps) - 1, sum(steps.values()) / (len(steps) - 1)
+    return found
+
+
+def test_closeness_equals_searching_from_every_user(spark, sf01):
+    raw = read_table(spark, sf01, "friend_lists")
+    want = distances_by_search([(r.user_a, r.user_b) for r in friendship_edges(raw).collect()])
+    found = {r.user_id: (r.n_reachable, r.mean_steps) for r in nw.friend_closeness(raw).collect()}
+    assert found.keys() == {r.user_id for r in parse_friend_lists(raw).good.collect()}
+    assert all(found[u] == (pytest.approx(want[u]) if u in want else (0, None)) for u in found)
+
+
+def test_parts_and_distances_of_chains(spark):
+    """A chain of 40, a pair, and a star of 300 that has more nodes than one word has bits."""
+    edges = [(i, i + 1) for i in range(39)] + [(50, 51)] + [(100, i) for i in range(101, 400)]
+    table = spark.createDataFrame(edges, "user_a bigint, user_b bigint")
+    parts = {}
+    for r in connected_parts(table).collect():
+        parts.setdefault(r.part, set()).add(r.node)
+    assert sorted(map(min, parts.values())) == [0, 50, 100] and sorted(map(len, parts.values())) == [2, 40, 300]
+    want = distances_by_search(edges)
+    found = {r.node: (r.n_reachable, r.mean_steps) for r in mean_distances(table, words=1).collect()}
+    assert found.keys() == want.keys()
+    for node, (reached, steps) in want.items():
+        assert found[node] == (reached, pytest.approx(steps, rel=1e-9 if node < 100 else 0.05))
+    assert mean_distances(table.limit(0)).count() == 0
