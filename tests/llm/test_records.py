@@ -33,6 +33,13 @@ def test_highest_inner_products(spark):
     assert sorted(tuple(r) for r in out) == expected
 
 
+def test_copied_queries_are_not_broadcast(spark):
+    """Each shard gets its own copy of the queries, which is far more than one machine should hold."""
+    rows, _ = vector_rows()
+    found = highest_inner_products(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 7 == 0, k=5)
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_similar_vectors(spark):
     rows, matrix = vector_rows()
     out = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in link_similar_vectors(spark.createDataFrame(rows, VECTORS)).collect()}
