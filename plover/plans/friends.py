@@ -232,17 +232,27 @@ def register_common_count(spark: SparkSession) -> None:
 
 
 def common_count_friendships(spark: SparkSession, raw: DataFrame) -> DataFrame:
-    """Friendship counts computed in SQL through the session function."""
+    """Friendship counts computed in SQL through the session function.
+
+    The smaller set of each friendship is joined first, so that only it travels to the
+    larger one: a hub's long list is not copied to each of its friendships.
+    """
     register_common_count(spark)
     graph = FriendGraph.from_raw(raw)
-    graph.edges().select("user_a", "user_b").createOrReplaceTempView("plover_friendships")
+    a_first = F.col("n_a") <= F.col("n_b")
+    graph.edges().select(
+        "user_a",
+        "user_b",
+        F.when(a_first, F.col("user_a")).otherwise(F.col("user_b")).alias("smaller"),
+        F.when(a_first, F.col("user_b")).otherwise(F.col("user_a")).alias("larger"),
+    ).createOrReplaceTempView("plover_friendships")
     graph.lists.select("user_id", "friends").createOrReplaceTempView("plover_friend_sets")
     return spark.sql(
         """
-        SELECT e.user_a, e.user_b, common_count(a.friends, b.friends) AS n_mutual
+        SELECT e.user_a, e.user_b, common_count(s.friends, l.friends) AS n_mutual
         FROM plover_friendships e
-        JOIN plover_friend_sets a ON a.user_id = e.user_a
-        JOIN plover_friend_sets b ON b.user_id = e.user_b
+        JOIN plover_friend_sets s ON s.user_id = e.smaller
+        JOIN plover_friend_sets l ON l.user_id = e.larger
         """
     )
 

@@ -99,3 +99,17 @@ def test_against_reference_sql(spark, request, folder):
     assert_matches(fr.friend_degrees(raw), path, fr.FRIEND_DEGREES_SQL)
     assert_matches(fr.triangle_counts(raw), path, fr.TRIANGLE_COUNTS_SQL)
     assert_matches(fr.common_count_friendships(spark, raw), path, fr.COMMON_COUNT_FRIENDSHIPS_SQL)
+
+
+@pytest.fixture(scope="module")
+def hub(spark):
+    """User 0 lists 40 users; each of them lists the hub and its own two neighbours."""
+    lines = [(0, ",".join(map(str, range(1, 41))))] + [(u, f"0,{u - 1},{u + 1}") for u in range(1, 41)]
+    return spark.createDataFrame(lines, "user_id bigint, friends string")
+
+
+def test_common_count_sends_the_smaller_set(spark, hub):
+    counts = {(r.user_a, r.user_b): r.n_mutual for r in fr.common_count_friendships(spark, hub).collect()}
+    assert counts[(0, 1)] == 1 and counts[(0, 2)] == 2 and counts[(2, 3)] == 1
+    of_hub = spark.table("plover_friendships").where("user_a = 0").collect()
+    assert len(of_hub) == 40 and all(r.larger == 0 for r in of_hub)
