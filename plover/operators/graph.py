@@ -1,40 +1,58 @@
 """Set intersections over a graph without materialising any neighbourhood.
 
-``shared_members`` answers "how many members do the sets of u and v share"
-for a given list of pairs. For each pair it walks the members of the
-smaller set and probes the larger one with an equi-join on
-``(owner, member)``. The work is the sum over pairs of the smaller set
-size, the classic bound for triangle listing, and no row ever holds a
-whole set, so a hub with millions of members costs only the probes that
-reach it.
+``shared_member_counts`` answers "how many members do the sets of u and v share"
+for a given list of pairs. For each pair the smaller set travels, as lists of members, to
+the larger one. Sets lie in parts of about PART_MEMBERS members, and each member of the smaller
+set meets only the part that could hold it. What is shuffled is the sum over pairs of the
+smaller set size, the classic bound for triangle listing, and no row ever holds a
+large set, so a hub with millions of members costs only the members that reach it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Members in a part of a set, on average.
+PART_MEMBERS = 1000
 
-def _walks(pairs: DataFrame, members: DataFrame) -> DataFrame:
+
+def _part(member: Column, size: Column, part_members: int) -> Column:
+    return F.pmod(F.xxhash64(member), F.ceil(size / part_members))
+
+
+def _shared(pairs: DataFrame, members: DataFrame, part_members: int) -> DataFrame:
+    """``user_a, user_b, found``: shared members in one list or several; pairs may be missing."""
+    sizes = members.groupBy("owner").agg(F.count(F.lit(1)).alias("size"))
+    parts = members.join(sizes, "owner").groupBy("owner", _part(F.col("member"), F.col("size"), part_members).alias("part")).agg(
+        F.collect_list("member").alias("members"))
     expand_a = F.col("n_a") <= F.col("n_b")
     starts = pairs.select(
         "user_a",
         "user_b",
         F.when(expand_a, F.col("user_a")).otherwise(F.col("user_b")).alias("owner"),
-        F.when(expand_a, F.col("user_b")).otherwise(F.col("user_a")).alias("probe"),
+        F.greatest("n_a", "n_b").alias("size"),
+    )
+    # A set of one part takes the list as it is.
+    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("part"), F.col("members").alias("sought")))
+    single = F.transform("members", lambda m: F.struct(_part(m, F.col("size"), part_members).alias("part"), F.array(m).alias("sought")))
+    sent = starts.join(parts.drop("part"), "owner").select(
+        "user_a",
+        "user_b",
+        F.when(F.col("owner") == F.col("user_a"), F.col("user_b")).otherwise(F.col("user_a")).alias("owner"),
+        F.explode(F.when(F.col("size") <= part_members, whole).otherwise(single)).alias("s"),
     )
-    walked = starts.join(members, "owner")
-    probe_side = members.select(F.col("owner").alias("probe"), "member")
-    return walked.join(probe_side, ["probe", "member"], "left_semi")
+    met = sent.select("user_a", "user_b", "owner", "s.part", "s.sought").join(parts, ["owner", "part"])
+    return met.select("user_a", "user_b", F.array_intersect("members", "sought").alias("found"))
 
 
-def shared_member_counts(pairs: DataFrame, members: DataFrame) -> DataFrame:
+def shared_member_counts(pairs: DataFrame, members: DataFrame, part_members: int = PART_MEMBERS) -> DataFrame:
     """``user_a, user_b, n_shared`` for every pair, zero counts included.
 
     ``pairs`` holds distinct ``user_a, user_b`` with set sizes ``n_a, n_b``;
     ``members`` holds the sets as distinct ``owner, member`` rows.
     """
-    hits = _walks(pairs, members).select("user_a", "user_b", F.lit(1).alias("c"))
+    hits = _shared(pairs, members, part_members).select("user_a", "user_b", F.size("found").alias("c"))
     zeros = pairs.select("user_a", "user_b", F.lit(0).alias("c"))
     return (
         hits.unionByName(zeros)
@@ -43,14 +61,14 @@ def shared_member_counts(pairs: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def shared_member_lists(pairs: DataFrame, members: DataFrame) -> DataFrame:
+def shared_member_lists(pairs: DataFrame, members: DataFrame, part_members: int = PART_MEMBERS) -> DataFrame:
     """``user_a, user_b, shared`` (ascending ids) for every pair, empty lists included."""
-    hits = _walks(pairs, members).select("user_a", "user_b", "member")
-    zeros = pairs.select("user_a", "user_b", F.lit(None).cast("bigint").alias("member"))
+    hits = _shared(pairs, members, part_members)
+    zeros = pairs.select("user_a", "user_b", F.array().cast("array<bigint>").alias("found"))
     return (
         hits.unionByName(zeros)
         .groupBy("user_a", "user_b")
-        .agg(F.array_sort(F.collect_list("member")).alias("shared"))
+        .agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("shared"))
     )
 
 

@@ -1,5 +1,6 @@
 import pytest
 
+from plover.operators import graph
 from plover.plans import friends as fr
 from plover.sources.tables import read_table
 from tests.oracle import assert_matches
@@ -113,3 +114,18 @@ def test_common_count_sends_the_smaller_set(spark, hub):
     assert counts[(0, 1)] == 1 and counts[(0, 2)] == 2 and counts[(2, 3)] == 1
     of_hub = spark.table("plover_friendships").where("user_a = 0").collect()
     assert len(of_hub) == 40 and all(r.larger == 0 for r in of_hub)
+
+
+@pytest.mark.parametrize("part_members", [1000, 7, 1])
+def test_shared_members_of_sets_in_parts(hub, part_members):
+    sets = fr.FriendGraph.from_raw(hub)
+    pairs, members = sets.edges(), sets.memberships()
+    counts = {(r.user_a, r.user_b): r.n_shared for r in graph.shared_member_counts(pairs, members, part_members).collect()}
+    lists = {(r.user_a, r.user_b): r.shared for r in graph.shared_member_lists(pairs, members, part_members).collect()}
+    assert counts == {p: len(found) for p, found in lists.items()} and len(counts) == 79
+    assert lists[(0, 1)] == [2] and lists[(0, 5)] == [4, 6] and lists[(5, 6)] == [0]
+
+
+def test_small_sets_travel_whole(hub):
+    sets = fr.FriendGraph.from_raw(hub)
+    assert graph._shared(sets.edges(), sets.memberships(), 1000).count() == 79
