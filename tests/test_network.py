@@ -30,6 +30,16 @@ def test_suggestions_through_a_hub(spark):
     assert found[50] == [(1, 1), (2, 1), (3, 1)]
 
 
+def test_a_friend_of_many_hubs_gets_the_best_strangers(spark):
+    """User 99 is a friend of the first 30 users and of the hubs 200 to 202, which all users list."""
+    lines = [(i, "200,201,202") for i in range(100)] + [(i, None) for i in (200, 201, 202)]
+    lines[99] = (99, ",".join(map(str, [*range(30), 200, 201, 202])))
+    raw = spark.createDataFrame(lines, "user_id bigint, friends string")
+    out = nw.friend_suggestions(raw, n=3, frequent=40).where("user_id in (99, 200, 50)").orderBy("user_id", "rank").collect()
+    found = [(r.user_id, r.candidate_id, r.n_mutual) for r in out]
+    assert found == [(50, 0, 3), (50, 1, 3), (50, 2, 3), (99, 30, 3), (99, 31, 3), (99, 32, 3), (200, 201, 100), (200, 202, 100)]
+
+
 def modularity(edges, community):
     """Share of edges inside communities, minus what chance would put there."""
     degree = {}
