@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.functions.validation import rating_ok
+from plover.operators.products import best_products
 from plover.operators.quarantine import Checked, split_valid
-from plover.operators.ranking import dense_index, first_n_per_group, top_k
+from plover.operators.ranking import dense_index, top_k
 from plover.plans.output import RunOutputs
 from plover.sources.tables import read_table
 
@@ -100,20 +101,16 @@ def als_test_predictions(raw: DataFrame) -> DataFrame:
 def als_top_recommendations(raw: DataFrame, n: int = 10) -> DataFrame:
     """Per training user, the ``n`` best-predicted train items the user has no train row for.
 
-    ALS ranks items per user in blocks; asking for ``n`` plus the largest
-    number of items any user rated guarantees ``n`` unrated items survive
-    the exclusion, so the result is exact.
+    All users are compared with all items, in tiles; rated items are left out there, before
+    the ranking, see ``operators.products``.
     """
     fitted = FittedRatings(raw)
     rated = fitted.train.select("user_id", "item_id").distinct().join(fitted.users, "user_id").join(fitted.items, "item_id")
-    most = rated.groupBy("u").count().agg(F.max("count")).first()[0] or 0
-    recs = fitted.model.recommendForAllUsers(n + int(most))
-    flat = recs.select("u", F.explode("recommendations").alias("r")).select(
-        "u", F.col("r.i").alias("i"), F.col("r.rating").cast("double").alias("prediction"))
-    unrated = flat.join(rated.select("u", "i"), ["u", "i"], "left_anti")
-    named = unrated.join(fitted.users, "u").join(fitted.items, "i")
-    ranked = first_n_per_group(named, ["user_id"], [F.desc("prediction"), F.asc("item_id")], n, rank_col="rank")
-    return ranked.select("user_id", "item_id", F.col("rank").cast("int"), "prediction")
+    rated = rated.select(F.col("u").alias("left"), F.col("i").alias("right"))
+    # Items are numbered in the order of their ids, so ties go to the smaller item_id.
+    best = best_products(fitted.model.userFactors, fitted.model.itemFactors, rated, n)
+    named = best.withColumnsRenamed({"left": "u", "right": "i"}).join(fitted.users, "u").join(fitted.items, "i")
+    return named.select("user_id", "item_id", F.col("rank").cast("int"), F.col("score").cast("double").alias("prediction"))
 
 
 def item_mean_baseline_mse(raw: DataFrame, seed: int = 11) -> DataFrame:
