@@ -67,6 +67,8 @@ def best_of_tiles(left_ids, left_points, right_ids, right_points, left_out, righ
     # The n-th highest of the maxima of ``groups`` groups is a score that n right rows reach.
     groups = max(16 * n, 1024)
     size = len(right_ids) // groups
+    # By so much can the fast products below lead to another choice than the exact order of additions.
+    rounding = 2.5e-7 * a.shape[1] * np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1).max()
     found = []
     for start in range(0, len(a), PART_ROWS):
         scores = b @ a[start : start + PART_ROWS].T
@@ -74,8 +76,11 @@ def best_of_tiles(left_ids, left_points, right_ids, right_points, left_out, righ
         scores[column[own], row[own] - start] = -np.inf
         most = scores if size < 2 else scores[: groups * size].reshape(size, groups, -1).max(0)
         reached = np.partition(most, len(most) - n, axis=0)[len(most) - n] if len(most) > n else -np.inf
-        place, mine = np.nonzero((scores >= reached) & (scores > -np.inf))
-        score = scores[place, mine]
+        place, mine = np.nonzero((scores >= reached - rounding[start : start + PART_ROWS]) & (scores > -np.inf))
+        # The factors' products are added one after the other, so that a score doesn't depend on its tile.
+        score = np.zeros(len(mine), a.dtype)
+        for x, y in zip(a[start + mine].T, b[place].T):
+            score += x * y
         order = np.lexsort((place, -score, mine))
         mine = mine[order]
         kept = np.arange(len(mine)) - np.searchsorted(mine, mine) < n
