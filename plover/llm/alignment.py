op12_tokenizer_alignment: encode byte-level tokens with tiktoken

Symptom: Aligning the tokens of two tokenizers took 1,933 task seconds per GB of text, nearly all of them in Python.
Evidence: 149 of the job's task seconds over 0.10 GB went into encoding. In one process the byte-level tokenizer took 2.2 s for 4 MB of text, the piece tokenizer 1.1 s.
Fix: Where a tokenizer's ids follow its merges, tiktoken finds the same tokens. Other tokenizers are encoded as before.
Effect: at 0.6 GB of input CPU 1755 -> 1145 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.17 GB, longest task 98 -> 50 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 16025 -> 9657 s, shuffle 8.11 -> 8.11 GB, spill 0.00 -> 0.00 GB, read 21.79 -> 21.79 GB, longest task 272 -> 142 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 719 -> 539 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 44 -> 26 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -16,15 +16,17 @@ import heapq
 import json
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
+from tiktoken_ext.openai_public import r50k_pat_str
 from tokenizers import Tokenizer
 
 from plover.llm.arrays import ragged, slices
@@ -44,19 +46,41 @@ WIDE_GROUP = 4096
 SPACE_MARK = "▁"
 
 
+def merges_in_id_order(tokenizer: Tokenizer, described: dict) -> bool:
+    """Whether a tokenizer cuts texts as usual for byte-level ones and merges the pair with the lowest id first."""
+    model, cuts = described["model"], described["pre_tokenizer"] or {}
+    plain = not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+    usual = cuts.get("type") == "ByteLevel" and not cuts["add_prefix_space"] and cuts.get("use_regex", True)
+    if not (plain and usual) or described["normalizer"] or not all(t["special"] for t in described["added_tokens"]):
+        return False
+    pieces = sorted(model["vocab"], key=model["vocab"].get)
+    merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+    in_order = pieces[256:] == merged and {*pieces[:256]} == {*byte_characters()}
+    # A piece that its own merges don't reach could be merged from other pairs.
+    return in_order and all([t.id for t in tokenizer.model.tokenize(p)] == [model["vocab"][p]] for p in merged)
+
+
 @cache
-def byte_tokenizer(source: str) -> tuple[Tokenizer, list[bytes]]:
-    """A byte-level tokenizer that reads special strings as plain text, and the bytes of its ids."""
+def byte_tokenizer(source: str) -> tuple[Callable[[list[str]], list[list[int]]], list[bytes]]:
+    """The encoder of a byte-level tokenizer, which reads special strings as plain text, and the bytes of its ids.
+
+    ``tiktoken`` finds the same tokens as ``tokenizers`` in a quarter of the time, but only where ids follow merges.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(source)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    described = json.loads(source)
     byte = {character: bytes([i]) for i, character in enumerate(byte_characters())}
     pieces = [b""] * (1 + max(tokenizer.get_vocab(True).values()))
-    for piece, i in json.loads(source)["model"]["vocab"].items():
+    for piece, i in described["model"]["vocab"].items():
         pieces[i] = b"".join([byte.get(c, b"") for c in piece])
-    return tokenizer, pieces
+    if merges_in_id_order(tokenizer, described):
+        ranks = {pieces[i]: i for i in described["model"]["vocab"].values()}
+        ranked = tiktoken.Encoding("byte-level", pat_str=r50k_pat_str, mergeable_ranks=ranks, special_tokens={})
+        return lambda texts: [ranked.encode_ordinary(t) for t in texts], pieces
+    return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], pieces
 
 
 @cache
@@ -276,10 +300,10 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, text: str = "
     folder = run_folder(spark, "alignment")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (left, left_bytes), (right, right_bytes) = byte_tokenizer(sources.value[0]), piece_tokenizer(sources.value[1])
+        (encode_left, left_bytes), (right, right_bytes) = byte_tokenizer(sources.value[0]), piece_tokenizer(sources.value[1])
         for part in slices(batches, text, BLOCK_BYTES):
             texts = [t or "" for t in part.column(part.schema.get_field_index(text)).to_pylist()]
-            sides = [e.ids for e in left.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)], right.encode(texts, num_threads=1)
+            sides = encode_left([" " + t for t in texts]), right.encode(texts, num_threads=1)
             kept = [[], []]
             for t, a, b in zip(texts, *sides):
                 whole = b" " + t.encode()

@@ -1,6 +1,7 @@
 """Token alignment against a plain version, on texts made up for the test."""
 
 import base64
+import json
 import os
 import random
 from collections import Counter
@@ -11,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from plover.llm import alignment
-from plover.llm.alignment import align_tokens, merged, packed_run
+from plover.llm.alignment import align_tokens, byte_tokenizer, merged, merges_in_id_order, packed_run
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +74,26 @@ def test_alignment_and_corpus_counts(spark, monkeypatch, files):
         assert r.n_best == sum(n for p, n in pairs.items() if held[p] == best[p[0]])
 
 
+def test_byte_level_tokens_equal_the_tokenizer_files(files):
+    """Also where ids don't follow merges or texts are cut otherwise; the changed files are made up for the test."""
+    with open(files[0], encoding="utf-8") as file:
+        usual = json.load(file)
+    swapped, digits, added = (json.loads(json.dumps(usual)) for _ in range(3))
+    ids = swapped["model"]["vocab"]
+    ids["Ġt"], ids["he"] = ids["he"], ids["Ġt"]
+    digits["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [{"type": "Digits", "individual_digits": True}, usual["pre_tokenizer"]]}
+    added["added_tokens"].append({**usual["added_tokens"][0], "id": 50257, "content": "token", "special": False})
+    chance = random.Random(3)
+    parts = ["the ", "token", "'s", "'", "ll", " ", "\n", "\r\n", "\u3000", "\x85", "é", "e\u0301", "日本", "٣", "<|endoftext|>", "123", "\0", "\U0001f600", "..."]
+    texts = ["", " " * 5000 + "x", "ab" * 3000, *("".join(chance.choices(parts, k=chance.randint(1, 40))) for _ in range(2000))]
+    for described, in_order in ((usual, True), (swapped, False), (digits, False), (added, False)):
+        source = json.dumps(described)
+        tokenizer = Tokenizer.from_str(source)
+        tokenizer.encode_special_tokens = True
+        assert merges_in_id_order(tokenizer, described) == in_order
+        assert byte_tokenizer(source)[0](texts) == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_merging_equals_counting():
     chance = np.random.default_rng(1)
     runs = [np.unique(chance.integers(0, 50, size)) for size in (40, 1, 12, 30)]
