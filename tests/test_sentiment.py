@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from plover.plans import sentiment as st
@@ -52,6 +54,19 @@ def test_keyword_filter(posts):
     assert counts == {"data leak": 2, "bot": 2, "zebra": 0}
 
 
+def test_keyword_filter_cuts_only_texts_that_hold_the_words(spark):
+    """Texts and phrases are made up for the test."""
+    texts = [None, "", "BOT!", "robot", "leaks of data", "a data-leak", "Data\nLEAK", "éleak data", "leak_data", "bot", "data", "İbot", "data-leak"]
+    posts = spark.createDataFrame(list(enumerate(texts)), "post_id bigint, text string")
+    for phrases in (["data leak", "bot"], ["Leak  DATA"], ["data-leak"], ["zebra", ""], []):
+        kept = st.keyword_filter(posts, phrases)
+        words = [set(re.findall("[a-z0-9]+", (t or "").lower())) for t in texts]
+        wanted = [i for i, w in enumerate(words) if any({p for p in phrase.lower().split(" ") if p} <= w for phrase in phrases)]
+        assert sorted(r.post_id for r in kept.collect()) == wanted
+    plan = st.keyword_filter(posts, ["data leak"])._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Contains(lower(text") < plan.index("regexp_extract_all")
+
+
 def test_sentiment_label_rejects_bad_class(spark):
     from pyspark.sql import functions as F
 
