@@ -22,7 +22,10 @@ def _part(member: Column, size: Column, part_members: int) -> Column:
 
 
 def _shared(pairs: DataFrame, members: DataFrame, part_members: int) -> DataFrame:
-    """``user_a, user_b, found``: shared members in one list or several; pairs may be missing."""
+    """``user_a, user_b, found``: shared members in one list or several, null where nothing meets.
+
+    Every pair stays in the joins, so that it need not be listed again for its zero.
+    """
     sizes = members.groupBy("owner").agg(F.count(F.lit(1)).alias("size"))
     parts = members.join(sizes, "owner").groupBy("owner", _part(F.col("member"), F.col("size"), part_members).alias("part")).agg(
         F.collect_list("member").alias("members"))
@@ -36,13 +39,13 @@ def _shared(pairs: DataFrame, members: DataFrame, part_members: int) -> DataFram
     # A set of one part takes the list as it is.
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("part"), F.col("members").alias("sought")))
     single = F.transform("members", lambda m: F.struct(_part(m, F.col("size"), part_members).alias("part"), F.array(m).alias("sought")))
-    sent = starts.join(parts.drop("part"), "owner").select(
+    sent = starts.join(parts.drop("part"), "owner", "left").select(
         "user_a",
         "user_b",
         F.when(F.col("owner") == F.col("user_a"), F.col("user_b")).otherwise(F.col("user_a")).alias("owner"),
-        F.explode(F.when(F.col("size") <= part_members, whole).otherwise(single)).alias("s"),
+        F.explode_outer(F.when(F.col("size") <= part_members, whole).otherwise(single)).alias("s"),
     )
-    met = sent.select("user_a", "user_b", "owner", "s.part", "s.sought").join(parts, ["owner", "part"])
+    met = sent.select("user_a", "user_b", "owner", "s.part", "s.sought").join(parts, ["owner", "part"], "left")
     return met.select("user_a", "user_b", F.array_intersect("members", "sought").alias("found"))
 
 
@@ -52,24 +55,14 @@ def shared_member_counts(pairs: DataFrame, members: DataFrame, part_members: int
     ``pairs`` holds distinct ``user_a, user_b`` with set sizes ``n_a, n_b``;
     ``members`` holds the sets as distinct ``owner, member`` rows.
     """
-    hits = _shared(pairs, members, part_members).select("user_a", "user_b", F.size("found").alias("c"))
-    zeros = pairs.select("user_a", "user_b", F.lit(0).alias("c"))
-    return (
-        hits.unionByName(zeros)
-        .groupBy("user_a", "user_b")
-        .agg(F.sum("c").cast("bigint").alias("n_shared"))
-    )
+    hits = _shared(pairs, members, part_members)
+    return hits.groupBy("user_a", "user_b").agg(F.sum(F.coalesce(F.array_size("found"), F.lit(0))).cast("bigint").alias("n_shared"))
 
 
 def shared_member_lists(pairs: DataFrame, members: DataFrame, part_members: int = PART_MEMBERS) -> DataFrame:
     """``user_a, user_b, shared`` (ascending ids) for every pair, empty lists included."""
     hits = _shared(pairs, members, part_members)
-    zeros = pairs.select("user_a", "user_b", F.array().cast("array<bigint>").alias("found"))
-    return (
-        hits.unionByName(zeros)
-        .groupBy("user_a", "user_b")
-        .agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("shared"))
-    )
+    return hits.groupBy("user_a", "user_b").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("shared"))
 
 
 def tiled_pairs(left: DataFrame, right: DataFrame, group: str, tile_rows: int = 1000,

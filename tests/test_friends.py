@@ -129,3 +129,15 @@ def test_shared_members_of_sets_in_parts(hub, part_members):
 def test_small_sets_travel_whole(hub):
     sets = fr.FriendGraph.from_raw(hub)
     assert graph._shared(sets.edges(), sets.memberships(), 1000).count() == 79
+
+
+def test_pairs_are_listed_once_for_counts_and_zeros(spark):
+    """Pairs without a shared member stay, also where a set is empty or missing; the ids are made up."""
+    members = spark.createDataFrame([(1, 7), (1, 8), (2, 8), (2, 9), (3, 5)], "owner bigint, member bigint")
+    pairs = spark.createDataFrame([(1, 2, 2, 2), (1, 3, 2, 1), (2, 4, 2, 0), (4, 5, 0, 0)], "user_a bigint, user_b bigint, n_a bigint, n_b bigint")
+    for part_members in (1, 1000):
+        counts = graph.shared_member_counts(pairs, members, part_members)
+        assert sorted(map(tuple, counts.collect())) == [(1, 2, 1), (1, 3, 0), (2, 4, 0), (4, 5, 0)]
+        lists = graph.shared_member_lists(pairs, members, part_members)
+        assert sorted(map(tuple, lists.collect())) == [(1, 2, [8]), (1, 3, []), (2, 4, []), (4, 5, [])]
+        assert not any("Union" in found._jdf.queryExecution().optimizedPlan().toString() for found in (counts, lists))
